@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.nulls import NULL_MARKERS, null_markers_to_null
-from tidewater.functions.timestamps import parse_timestamp_lenient
-from tidewater.functions.types import apply_types, infer_types
+from tidewater.functions.types import apply_types, cast_text, infer_types
 from tidewater.operators.ordinal import ordinal_in_scan_order
 from tidewater.sinks.tables import replace_table
 from tidewater.sources.csv import SPLIT_COLS, read_csv_multiline, read_csv_records
@@ -29,6 +28,29 @@ TRIP_PATTERN = "yellow_tripdata_*.csv"
 TRIP_TIME_COLS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 QUARANTINE_COLS = ("file_name", "line_no", "line", "reason", "column_name")
 
+# Column types of the trip file layout, for loads whose schema is fixed before the data
+# is seen (incremental loads): the header's 18 columns in order.
+TRIP_CSV_TYPES = {
+    "VendorID": "BIGINT",
+    "tpep_pickup_datetime": "TIMESTAMP_NTZ",
+    "tpep_dropoff_datetime": "TIMESTAMP_NTZ",
+    "passenger_count": "BIGINT",
+    "trip_distance": "DOUBLE",
+    "RatecodeID": "BIGINT",
+    "store_and_fwd_flag": "STRING",
+    "PULocationID": "BIGINT",
+    "DOLocationID": "BIGINT",
+    "payment_type": "BIGINT",
+    "fare_amount": "DOUBLE",
+    "extra": "DOUBLE",
+    "mta_tax": "DOUBLE",
+    "tip_amount": "DOUBLE",
+    "tolls_amount": "DOUBLE",
+    "improvement_surcharge": "DOUBLE",
+    "total_amount": "DOUBLE",
+    "congestion_surcharge": "DOUBLE",
+}
+
 
 def trip_records(
     spark: SparkSession,
@@ -42,24 +64,42 @@ def trip_records(
     return null_markers_to_null(kept, found, markers), overlong, found
 
 
-def bad_times(typed_text: DataFrame, time_cols: Sequence[str]) -> DataFrame:
-    """Quarantine rows for time text that is present but not a valid time, per column."""
+def bad_values(text: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Quarantine rows for text that is present but does not fit its column's type.
+
+    One row per bad value: ``file_name``, ``line_no``, the value as ``line``, the reason
+    and the column name. Values are checked with the same casts that load them.
+    """
     parts = [
-        typed_text.where(F.col(c).isNotNull() & parse_timestamp_lenient(c).isNull()).select(
+        text.where(F.col(f"`{c}`").isNotNull() & cast_text(F.col(f"`{c}`"), t).isNull()).select(
             "file_name",
             "line_no",
-            F.col(c).alias("line"),
-            F.lit("invalid_timestamp").alias("reason"),
+            F.col(f"`{c}`").alias("line"),
+            F.lit("invalid_timestamp" if t == "TIMESTAMP_NTZ" else "invalid_value").alias("reason"),
             F.lit(c).alias("column_name"),
         )
-        for c in time_cols
+        for c, t in types.items()
+        if t != "STRING"
     ]
+    if not parts:
+        return text.where(F.lit(False)).select(
+            "file_name",
+            "line_no",
+            F.lit(None).cast("string").alias("line"),
+            F.lit(None).cast("string").alias("reason"),
+            F.lit(None).cast("string").alias("column_name"),
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def bad_times(text: DataFrame, time_cols: Sequence[str]) -> DataFrame:
+    """Quarantine rows for time text that is present but not a valid time, per column."""
+    return bad_values(text, {c: "TIMESTAMP_NTZ" for c in time_cols})
+
+
 def typed_trips(
     records: DataFrame,
     names: Sequence[str],

@@ -139,6 +139,42 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.row_count(_trips(spark, data_dir))
 
 
+def profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """DuckDB statement of :func:`table_profile` for known column names and types."""
+    parts = [
+        f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, "
+        f"'{dtype}' AS data_type, CAST(count(*) AS BIGINT) AS n_rows, "
+        f'CAST(count(*) - count("{name}") AS BIGINT) AS n_null FROM {table}'
+        for i, (name, dtype) in enumerate(columns)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+TRIP_COLUMNS = [
+    ("source_file", "string"),
+    ("line_no", "bigint"),
+    ("VendorID", "bigint"),
+    ("tpep_pickup_datetime", "string"),
+    ("tpep_dropoff_datetime", "string"),
+    ("passenger_count", "double"),
+    ("trip_distance", "double"),
+    ("RatecodeID", "double"),
+    ("store_and_fwd_flag", "string"),
+    ("PULocationID", "bigint"),
+    ("DOLocationID", "bigint"),
+    ("payment_type", "bigint"),
+    ("fare_amount", "double"),
+    ("extra", "double"),
+    ("mta_tax", "double"),
+    ("tip_amount", "double"),
+    ("tolls_amount", "double"),
+    ("improvement_surcharge", "double"),
+    ("total_amount", "double"),
+    ("congestion_surcharge", "double"),
+]
+TABLE_PROFILE_SQL = profile_sql("taxi_trips", TRIP_COLUMNS)
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip column: type, row count and NULL count."""
     return profile.table_profile(_trips(spark, data_dir))
@@ -247,6 +283,12 @@ def trip_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trip_file_quality(_trips(spark, data_dir))
 
 
+ROW_ORDINAL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY source_file, line_no) - 1 AS BIGINT) AS "index", *
+FROM taxi_trips
+"""
+
+
 def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """``index``: each trip's 0-based position in file order, then every trip column."""
     return ordinal.ordinal_by_sort(_trips(spark, data_dir), TRIP_ORDER, "index")

@@ -64,13 +64,25 @@ def read_lines(
     return lines_of(raw, root)
 
 
-def lines_of(raw: DataFrame, root: str) -> DataFrame:
-    """Number the lines of a text scan (``value`` column, file metadata available)."""
-    tagged = raw.select(
+def tag_text(raw: DataFrame) -> DataFrame:
+    """``line``, ``__path``, ``__block`` of a text scan, taken straight from the scan.
+
+    In a stream, apply this to the streaming source; the numbering then runs per batch.
+    """
+    return raw.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
     )
+
+
+def lines_of(raw: DataFrame, root: str) -> DataFrame:
+    """Number the lines of a text scan (``value`` column, file metadata available)."""
+    return number_lines(tag_text(raw), root)
+
+
+def number_lines(tagged: DataFrame, root: str) -> DataFrame:
+    """Add ``file_name`` and 1-based ``line_no`` to tagged lines still in scan order."""
     numbered = ordinal_in_scan_order(
         tagged,
         SPLIT_COLS,
@@ -160,6 +172,18 @@ def split_overlong(records: DataFrame, width: int) -> tuple[DataFrame, DataFrame
     return kept, bad
 
 
+def records_of_lines(
+    lines: DataFrame, names: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``(kept, quarantined, names)`` from numbered lines; see :func:`read_csv_records`."""
+    found = header_names(lines)
+    if names is not None and list(names) != found:
+        raise HeaderMismatch(f"header {found} differs from the fixed columns {list(names)}")
+    records = parse_records(lines, found)
+    kept, bad = split_overlong(records, len(found))
+    return kept.drop("line", "__n_fields"), bad, found
+
+
 def read_csv_records(
     spark: SparkSession,
     root: str,
@@ -173,13 +197,7 @@ def read_csv_records(
     other text, markers included, is kept. ``names`` fixes the header instead of reading
     it; every file's header must match it either way.
     """
-    lines = read_lines(spark, root, pattern)
-    found = header_names(lines)
-    if names is not None and list(names) != found:
-        raise HeaderMismatch(f"header {found} differs from the fixed columns {list(names)}")
-    records = parse_records(lines, found)
-    kept, bad = split_overlong(records, len(found))
-    return kept.drop("line", "__n_fields"), bad, found
+    return records_of_lines(read_lines(spark, root, pattern), names)
 
 
 def read_csv_multiline(spark: SparkSession, path: str) -> DataFrame:
