@@ -16,6 +16,7 @@ reader in ``multiLine`` mode, which reads each such file in one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +37,15 @@ class HeaderMismatch(ValueError):
     """Files that should share one header do not."""
 
 
+def _path_part(uri: str) -> str:
+    """The path of a URI or plain path: ``file:/a/b``, ``hdfs://nn:8020/a/b`` -> ``/a/b``."""
+    match = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", uri)
+    return match.group(2) if match else uri
+
+
 def _relative_name(path: Column, root: str) -> Column:
     """The file's path below ``root``, e.g. ``landing/yellow_tripdata_2021-01_p000.csv``."""
-    tail = "/" + root.split("://", 1)[-1].strip("/") + "/"
+    tail = _path_part(root).rstrip("/") + "/"
     return F.substring_index(path, tail, -1)
 
 
