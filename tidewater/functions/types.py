@@ -44,23 +44,25 @@ def infer_types(df: DataFrame, columns: Iterable[str] | None = None) -> dict[str
     aggs = []
     for i, name in enumerate(names):
         c = F.col(f"`{name}`")
-        absent = c.isNull()
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.bool_and(absent | _is_long(c)).alias(f"l{i}"),
-            F.bool_and(absent | _is_double(c)).alias(f"d{i}"),
-            F.bool_and(absent | _is_bool(c)).alias(f"b{i}"),
-        ]
+        # One bit per candidate type the value fits; AND over all values keeps the
+        # candidates every value fits. NULLs are skipped by the aggregate.
+        mask = (
+            F.when(_is_long(c), 1).otherwise(0)
+            + F.when(_is_double(c), 2).otherwise(0)
+            + F.when(_is_bool(c), 4).otherwise(0)
+        )
+        aggs.append(F.bit_and(F.when(c.isNotNull(), mask)).alias(f"m{i}"))
     flags = df.agg(*aggs).first()
     result = {}
     for i, name in enumerate(names):
-        if not flags[f"n{i}"]:
+        m = flags[f"m{i}"]
+        if m is None:
             result[name] = "STRING"
-        elif flags[f"l{i}"]:
+        elif m & 1:
             result[name] = "BIGINT"
-        elif flags[f"d{i}"]:
+        elif m & 2:
             result[name] = "DOUBLE"
-        elif flags[f"b{i}"]:
+        elif m & 4:
             result[name] = "BOOLEAN"
         else:
             result[name] = "STRING"

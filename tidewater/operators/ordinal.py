@@ -25,8 +25,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import fits_broadcast
-
 # An offset table this large is joined by shuffle rather than broadcast. Its rows are a
 # split key and two numbers; one row per input split.
 MAX_OFFSET_ROWS = 2_000_000
@@ -47,20 +45,23 @@ def _offset_table(
     # One row per split: the window's single partition (when there are no groups) holds
     # only this small table.
     w = spec.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stats = stats.withColumn(
-        f"{prefix}_off", F.sum(f"{prefix}_n").over(w) - F.col(f"{prefix}_n")
-    ).drop(f"{prefix}_n")
-    # Materialise the small table once: it is counted, then joined.
-    return stats.checkpoint(eager=True)
+    stats = stats.withColumn(f"{prefix}_off", F.sum(f"{prefix}_n").over(w) - F.col(f"{prefix}_n"))
+    # The small table is computed once, kept in memory for the join, and counted to choose
+    # the join. Its input is a deterministic scan, so a lost cached block is recomputed
+    # with the same values.
+    stats = stats.cache()
+    return stats, stats.count()
 
 
-def _join_offsets(tagged: DataFrame, stats: DataFrame, split_cols: Sequence[str]) -> DataFrame:
+def _join_offsets(
+    tagged: DataFrame, stats: DataFrame, n_splits: int, split_cols: Sequence[str]
+) -> DataFrame:
     right = stats.select(
         *[F.col(f"`{c}`").alias(f"__k_{c}") for c in split_cols],
         *[c for c in stats.columns if c not in split_cols],
     )
     cond = [tagged[f"`{c}`"] == right[f"`__k_{c}`"] for c in split_cols]
-    side = F.broadcast(right) if fits_broadcast(right, MAX_OFFSET_ROWS) else right
+    side = F.broadcast(right) if n_splits <= MAX_OFFSET_ROWS else right
     joined = tagged.join(side, cond, "inner")
     return joined.drop(*[f"__k_{c}" for c in split_cols])
 
@@ -85,13 +86,32 @@ def ordinal_in_scan_order(
     order_cols = list(order_cols or split_cols)
     rid = "__rid"
     tagged = df.withColumn(rid, F.monotonically_increasing_id())
-    stats = _offset_table(tagged, split_cols, order_cols, group_cols, rid, "__o")
-    joined = _join_offsets(tagged, stats, split_cols)
+    stats, n_splits = _offset_table(tagged, split_cols, order_cols, group_cols, rid, "__o")
+    joined = _join_offsets(tagged, stats, n_splits, split_cols)
     base = F.col(f"`{start}`") if isinstance(start, str) else F.lit(start)
     value = (base + F.col("__o_off") + F.col(rid) - F.col("__o_min")).cast("bigint")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], value.alias(name))
 
 
+def ordinal_in_scan_order_with_count(
+    df: DataFrame,
+    split_cols: Sequence[str],
+    name: str = "index",
+    start: int = 0,
+) -> tuple[DataFrame, int]:
+    """:func:`ordinal_in_scan_order` over splits in ``split_cols`` order, plus the row count.
+
+    The count comes from the per-split table, so it costs no extra pass over the data.
+    """
+    rid = "__rid"
+    tagged = df.withColumn(rid, F.monotonically_increasing_id())
+    stats, n_splits = _offset_table(tagged, split_cols, list(split_cols), (), rid, "__o")
+    total = stats.agg(F.coalesce(F.sum("__o_n"), F.lit(0)).alias("n")).first()["n"]
+    joined = _join_offsets(tagged, stats, n_splits, split_cols)
+    value = (F.lit(start) + F.col("__o_off") + F.col(rid) - F.col("__o_min")).cast("bigint")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], value.alias(name)), int(total)
+
+
 def ordinal_by_sort(
     df: DataFrame, order_cols: Sequence[str], name: str = "index", start: int = 0
 ) -> DataFrame:

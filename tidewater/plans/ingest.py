@@ -68,7 +68,9 @@ def bad_values(text: DataFrame, types: dict[str, str]) -> DataFrame:
     """Quarantine rows for text that is present but does not fit its column's type.
 
     One row per bad value: ``file_name``, ``line_no``, the value as ``line``, the reason
-    and the column name. Values are checked with the same casts that load them.
+    and the column name. Values are checked with the same casts that load them; each
+    column is a narrow filter over the same input, and the filters are unioned (one
+    combined expression for all columns compiles to code too large to be practical).
     """
     parts = [
         text.where(F.col(f"`{c}`").isNotNull() & cast_text(F.col(f"`{c}`"), t).isNull()).select(
