@@ -12,6 +12,7 @@ CASES = [
     (taxi.join_inner, taxi.TRIP_LABELS_AS_WRITTEN_SQL),
     (taxi.dimension_role_lookup, taxi.DIMENSION_ROLE_LOOKUP_SQL),
     (taxi.concat_label, taxi.CONCAT_LABEL_SQL),
+    (taxi.project_alias, taxi.PROJECT_ALIAS_SQL),
     (taxi.filter_equal_and, taxi.FILTER_EQUAL_AND_SQL),
     (taxi.row_count, taxi.ROW_COUNT_SQL),
     (taxi.table_profile, taxi.TABLE_PROFILE_SQL),

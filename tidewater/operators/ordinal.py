@@ -29,6 +29,16 @@ from pyspark.sql import functions as F
 # split key and two numbers; one row per input split.
 MAX_OFFSET_ROWS = 2_000_000
 
+# Offset tables cached by this process, so a long-running job (a stream handling one batch
+# after another) can release them once the batch that used them is written.
+_cached: list[DataFrame] = []
+
+
+def release_offset_tables() -> None:
+    """Unpersist the offset tables cached so far (call after their results are written)."""
+    while _cached:
+        _cached.pop().unpersist()
+
 
 def _offset_table(
     tagged: DataFrame,
@@ -50,6 +60,7 @@ def _offset_table(
     # the join. Its input is a deterministic scan, so a lost cached block is recomputed
     # with the same values.
     stats = stats.cache()
+    _cached.append(stats)
     return stats, stats.count()
 
 

@@ -99,6 +99,32 @@ def dimension_role_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PROJECT_ALIAS_SQL = """
+SELECT t.source_file, t.line_no, t.tpep_pickup_datetime, t.tpep_dropoff_datetime,
+       t."PULocationID", t."DOLocationID",
+       t.total_amount - t.tip_amount AS fare_before_tip
+FROM taxi_trips t
+"""
+
+
+def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns by qualified, mixed-case name plus a named expression.
+
+    Names keep their case (``PULocationID``); columns are addressed through the table
+    alias, as the original query does. Only the read columns reach the Parquet scan.
+    """
+    t = _trips(spark, data_dir).alias("t")
+    return t.select(
+        F.col("t.source_file"),
+        F.col("t.line_no"),
+        F.col("t.tpep_pickup_datetime"),
+        F.col("t.tpep_dropoff_datetime"),
+        F.col("t.`PULocationID`"),
+        F.col("t.`DOLocationID`"),
+        (F.col("t.total_amount") - F.col("t.tip_amount")).alias("fare_before_tip"),
+    )
+
+
 CONCAT_LABEL_SQL = """
 SELECT LocationID, concat_ws('', Borough, '/', Zone) AS zone_label FROM taxi_zones
 """
