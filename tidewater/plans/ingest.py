@@ -126,13 +126,16 @@ def load_trip_csv(
 ) -> DataFrame:
     """Replace ``table`` with the trip files under ``root``; return the table."""
     records, overlong, names = trip_records(spark, root, pattern, markers)
-    numbered = ordinal_in_scan_order(records, SPLIT_COLS, name="index")
+    # Parsed once, then read by three passes (type inference, quarantine, table write).
+    # A lost block is parsed again from the files, with the same result.
+    numbered = ordinal_in_scan_order(records, SPLIT_COLS, name="index").persist()
     typed, _ = typed_trips(numbered, names, timestamp_cols)
     quarantine = overlong
     if timestamp_cols:
         quarantine = quarantine.unionByName(bad_times(numbered, timestamp_cols))
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     replace_table(typed.select("index", *[F.col(f"`{n}`") for n in names]), table)
+    numbered.unpersist()
     return spark.table(table)
 
 
