@@ -124,7 +124,11 @@ def load_trip_csv(
     pattern: str = TRIP_PATTERN,
     markers: Sequence[str] = NULL_MARKERS,
 ) -> DataFrame:
-    """Replace ``table`` with the trip files under ``root``; return the table."""
+    """Replace ``table`` with the trip files under ``root``; return the table.
+
+    ``quarantine_path`` is a new folder for this run's quarantined lines; an existing
+    folder is never overwritten.
+    """
     records, overlong, names = trip_records(spark, root, pattern, markers)
     # Parsed once, then read by three passes (type inference, quarantine, table write).
     # A lost block is parsed again from the files, with the same result.
@@ -133,7 +137,7 @@ def load_trip_csv(
     quarantine = overlong
     if timestamp_cols:
         quarantine = quarantine.unionByName(bad_times(numbered, timestamp_cols))
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
     replace_table(typed.select("index", *[F.col(f"`{n}`") for n in names]), table)
     numbered.unpersist()
     return spark.table(table)
@@ -157,7 +161,7 @@ def land_trip_csv(
 
     records, overlong, names = trip_records(spark, root, pattern)
     typed, _ = typed_trips(records, names, TRIP_TIME_COLS)
-    overlong.unionByName(bad_times(records, TRIP_TIME_COLS)).write.mode("overwrite").parquet(
+    overlong.unionByName(bad_times(records, TRIP_TIME_COLS)).write.mode("errorifexists").parquet(
         quarantine_path
     )
     rows = typed.select("file_name", "line_no", *[F.col(f"`{n}`") for n in names])
@@ -181,7 +185,7 @@ def load_trip_csv_to_jdbc(
     records, overlong, names = trip_records(spark, root, pattern)
     numbered = ordinal_in_scan_order(records, SPLIT_COLS, name="index")
     typed, _ = typed_trips(numbered, names)
-    overlong.write.mode("overwrite").parquet(quarantine_path)
+    overlong.write.mode("errorifexists").parquet(quarantine_path)
     out = typed.select("index", *[F.col(f"`{n}`") for n in names])
     write_jdbc(out, url, table, properties, mode="overwrite", num_partitions=num_partitions)
     return read_jdbc_table(spark, url, table, properties, "index", num_partitions)

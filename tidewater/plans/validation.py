@@ -136,8 +136,11 @@ def record_problems(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
 def csv_line_validation(
     spark: SparkSession, data_dir: str, report_path: str | None = None
 ) -> DataFrame:
-    """Validate every landed file's lines and write the report as a Parquet table."""
+    """Validate every landed file's lines and write the report as a Parquet table.
+
+    ``report_path`` must be a new folder; by default one is made under the shared root.
+    """
     lines = read_parquet_table(spark, data_dir, "csv_lines")
     report_path = report_path or workspace.fresh_dir(spark, "csv-line-report")
-    record_problems(lines).write.mode("overwrite").parquet(report_path)
+    record_problems(lines).write.mode("errorifexists").parquet(report_path)
     return spark.read.parquet(report_path)
