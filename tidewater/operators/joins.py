@@ -50,9 +50,8 @@ def lookup_join(
     salted_big = big.withColumn(
         "__salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets))
     )
-    salted_small = small.withColumn(
-        "__salt_r", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).cast("bigint")
-    )
+    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))
+    salted_small = small.withColumn("__salt_r", F.explode(salts))
     cond = [salted_big[f"`{lk}`"] == salted_small[f"`{rk}`"] for lk, rk in zip(left_on, right_on)]
     cond.append(salted_big["__salt"] == salted_small["__salt_r"])
     return salted_big.join(salted_small, cond, how).drop("__salt", "__salt_r")
