@@ -38,7 +38,8 @@ def lookup_join(
     """Equi-join ``big`` to a lookup table ``small`` (``how`` is ``inner`` or ``left``).
 
     Column names of the two sides must not overlap; the result has ``big``'s columns then
-    ``small``'s. NULL keys never match.
+    ``small``'s. NULL keys never match. In a stream-static join keep the lookup under the
+    broadcast limit: the salted fallback numbers rows, which a stream cannot do.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"lookup_join supports inner and left joins, not {how!r}")

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.workspace import shared_root
+
 # An offset table this large is joined by shuffle rather than broadcast. Its rows are a
 # split key and two numbers; one row per input split.
 MAX_OFFSET_ROWS = 2_000_000
@@ -130,6 +132,7 @@ def ordinal_by_sort(
 
     Rows equal in ``order_cols`` take consecutive ranks in scan order.
     """
+    shared_root(df.sparkSession)
     tie = "__tie"
     ordered = (
         df.withColumn(tie, F.monotonically_increasing_id())
