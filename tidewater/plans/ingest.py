@@ -68,22 +68,12 @@ def bad_values(text: DataFrame, types: dict[str, str]) -> DataFrame:
     """Quarantine rows for text that is present but does not fit its column's type.
 
     One row per bad value: ``file_name``, ``line_no``, the value as ``line``, the reason
-    and the column name. Values are checked with the same casts that load them; each
-    column is a narrow filter over the same input, and the filters are unioned (one
-    combined expression for all columns compiles to code too large to be practical).
+    and the column name. The checked columns are unpivoted into (column, value) rows,
+    and each value is checked with the same cast that loads it, chosen by the column's
+    type: one pass, and a check expression no larger than the number of distinct types.
     """
-    parts = [
-        text.where(F.col(f"`{c}`").isNotNull() & cast_text(F.col(f"`{c}`"), t).isNull()).select(
-            "file_name",
-            "line_no",
-            F.col(f"`{c}`").alias("line"),
-            F.lit("invalid_timestamp" if t == "TIMESTAMP_NTZ" else "invalid_value").alias("reason"),
-            F.lit(c).alias("column_name"),
-        )
-        for c, t in types.items()
-        if t != "STRING"
-    ]
-    if not parts:
+    checked = [(c, t) for c, t in types.items() if t != "STRING"]
+    if not checked:
         return text.where(F.lit(False)).select(
             "file_name",
             "line_no",
@@ -91,10 +81,22 @@ def bad_values(text: DataFrame, types: dict[str, str]) -> DataFrame:
             F.lit(None).cast("string").alias("reason"),
             F.lit(None).cast("string").alias("column_name"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long_form = text.select(
+        "file_name", "line_no", *[F.col(f"`{c}`").cast("string").alias(c) for c, _ in checked]
+    ).unpivot(["file_name", "line_no"], [c for c, _ in checked], "column_name", "line")
+    type_of = F.create_map(*[F.lit(x) for c, t in checked for x in (c, t)])[F.col("column_name")]
+    value = F.col("line")
+    bad = None
+    for t in sorted({t for _, t in checked}):
+        test = (F.col("__type") == t) & cast_text(value, t).isNull()
+        bad = test if bad is None else bad | test
+    reason = F.when(F.col("__type") == "TIMESTAMP_NTZ", "invalid_timestamp").otherwise("invalid_value")
+    return (
+        long_form.where(value.isNotNull())
+        .withColumn("__type", type_of)
+        .where(bad)
+        .select("file_name", "line_no", "line", reason.alias("reason"), "column_name")
+    )
 
 
 def bad_times(text: DataFrame, time_cols: Sequence[str]) -> DataFrame:

@@ -116,7 +116,9 @@ def split_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Strip enclosing quotes and undouble inner quotes; empty text becomes NULL."""
     inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    value = F.when(field.rlike(_QUOTED), inner).otherwise(field)
+    # Most fields are unquoted: a first-character test skips the pattern for them.
+    quoted = field.startswith('"') & field.rlike(_QUOTED)
+    value = F.when(quoted, inner).otherwise(field)
     return F.when(value != "", value)
 
 
