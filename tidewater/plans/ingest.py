@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.nulls import NULL_MARKERS, null_markers_to_null
 from tidewater.functions.types import apply_types, cast_text, infer_types
-from tidewater.operators.ordinal import ordinal_in_scan_order
+from tidewater.operators.ordinal import ordinal_in_scan_order, release_offset_tables
 from tidewater.sinks.tables import replace_table
 from tidewater.sources.csv import SPLIT_COLS, read_csv_multiline, read_csv_records
 
@@ -142,6 +142,7 @@ def load_trip_csv(
     quarantine.write.mode("errorifexists").parquet(quarantine_path)
     replace_table(typed.select("index", *[F.col(f"`{n}`") for n in names]), table)
     numbered.unpersist()
+    release_offset_tables()
     return spark.table(table)
 
 
@@ -167,7 +168,9 @@ def land_trip_csv(
         quarantine_path
     )
     rows = typed.select("file_name", "line_no", *[F.col(f"`{n}`") for n in names])
-    return land(spark, rows, lake_files, "file_name", lake_root)
+    landed = land(spark, rows, lake_files, "file_name", lake_root)
+    release_offset_tables()
+    return landed
 
 
 def load_trip_csv_to_jdbc(
@@ -190,6 +193,7 @@ def load_trip_csv_to_jdbc(
     overlong.write.mode("errorifexists").parquet(quarantine_path)
     out = typed.select("index", *[F.col(f"`{n}`") for n in names])
     write_jdbc(out, url, table, properties, mode="overwrite", num_partitions=num_partitions)
+    release_offset_tables()
     return read_jdbc_table(spark, url, table, properties, "index", num_partitions)
 
 
