@@ -2,13 +2,41 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.exact_dedup import find_copies
+from tidewater.llm.line_dedup import drop_repeated_lines
+from tidewater.llm.mixing import mix_sources
 from tidewater.llm.ngram_join import join_similar
+from tidewater.llm.pieces import encode_texts
+from tidewater.llm.toxicity import score_toxicity
 from tidewater.sources.tables import read_parquet_table
 
 
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece numbers, with a check that they decode to its text."""
+    documents = read_parquet_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return encode_texts(documents, piece_model_path()).drop("text")
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order in which documents of all sources are read, by the sources' target weights."""
+    return mix_sources(read_parquet_table(spark, sf_dir, "documents").select("doc_id", "source"))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, exactly or nearly."""
+    return drop_repeated_lines(read_parquet_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the copy that stays and the size of its group."""
     return find_copies(read_parquet_table(spark, sf_dir, "documents"))
@@ -17,3 +45,17 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, its number of word shingles and its group of near copies."""
     return join_similar(read_parquet_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, a toxicity score learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_parquet_table(spark, sf_dir, "labels").where(~held_out)
+    scored = score_toxicity(read_parquet_table(spark, sf_dir, "documents").select("doc_id", "text"), labels)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxic_score").alias("score"),
+        (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_spans",
+    )

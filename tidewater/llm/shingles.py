@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -35,23 +36,48 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return _powers(int(base), 1 << max(16, (count - 1).bit_length()))[:count]
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash the words of each text, A-Z lower-cased; words are parted by ASCII white space.
+@dataclass(frozen=True)
+class Words:
+    """Where the words of many texts lie in their joined UTF-8 bytes."""
+
+    data: np.ndarray
+    sums: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+    text_starts: np.ndarray
+
+    def hashes(self, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
+        """Hash byte ranges, the words themselves by default."""
+        starts = self.starts if starts is None else starts
+        ends = self.ends if ends is None else ends
+        values = self.sums[ends] - self.sums[starts]
+        return mix(values * powers(_BASE_INVERSE, len(self.data))[starts])
+
 
-    Returns the hashes of all texts in order and, for each text, where its words start
-    (with the end as last entry). A null text has no words.
+def find_words(texts: list[str | None], breaks: np.ndarray = _SPACES) -> Words:
+    """Find each text's words, A-Z lower-cased; ``breaks`` tells for each byte if it parts words.
+
+    ``offsets`` holds for each text where its words start, with the end as last entry. A
+    null text has no words. A space stands before the first text and after each one.
     """
     encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
     lengths = np.array([len(text) + 1 for text in encoded], dtype=np.int64)
     data = _LOWER[np.frombuffer(b" " + b" ".join(encoded) + b" ", dtype=np.uint8)]
-    inside = ~_SPACES[data]
+    inside = ~breaks[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data))[starts])
     text_ends = np.cumsum(lengths)
-    return hashes, np.concatenate([[0], np.searchsorted(starts, text_ends)])
+    offsets = np.concatenate([[0], np.searchsorted(starts, text_ends)])
+    return Words(data, sums, starts, ends, offsets, text_ends - lengths + 1)
+
+
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words parted by ASCII white space, and where each text's start."""
+    words = find_words(texts)
+    return words.hashes(), words.offsets
 
 
 def sequence_hashes(
