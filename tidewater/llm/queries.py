@@ -12,6 +12,7 @@ from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.ngram_join import join_similar
 from tidewater.llm.pieces import encode_texts
+from tidewater.llm.pii import KINDS, find_personal_data
 from tidewater.llm.toxicity import score_toxicity
 from tidewater.sources.tables import read_parquet_table
 
@@ -59,3 +60,21 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"),
         "toxic_spans",
     )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, how much personal data of each kind it holds and where."""
+    found = find_personal_data(read_parquet_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+    def listed(column: str):
+        return F.array_join(F.transform(column, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(
+            F.size(F.filter("pattern_spans", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
+            for kind in KINDS
+        ),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
