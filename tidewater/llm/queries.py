@@ -72,7 +72,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         *(
-            F.size(F.filter("pattern_spans", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
+            F.expr(f"cast(size(filter(pattern_spans, span -> span.kind = '{kind}')) as long)").alias(f"n_{kind}")
             for kind in KINDS
         ),
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
