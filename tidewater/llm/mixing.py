@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 64
 SLOTS = 1000
 #: Documents that are numbered together in one task.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 1_000
 #: Sources are listed on the driver; more than this many raise an error.
 MAX_SOURCES = 100_000
 
