@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.exact_dedup import find_copies
+from tidewater.llm.html_text import extract_text
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.mixing import mix_sources
+from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.ngram_join import join_similar
 from tidewater.llm.pieces import encode_texts
 from tidewater.llm.pii import KINDS, find_personal_data
@@ -78,3 +80,15 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return extract_text(read_parquet_table(spark, sf_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_neighbours(read_parquet_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
