@@ -81,11 +81,8 @@ def _confirm(words: int, percent: int):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among candidate pairs (``left``, ``right``), checked on whole texts."""
-    pairs = stored(pairs, "pairs")
-    taking_part = pairs.select(F.col("left").alias("doc_id")).union(pairs.select("right")).distinct()
-    own = stored(texts.join(taking_part, "doc_id", "left_semi"), "texts")
-    left = own.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
-    right = own.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
+    left = texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
+    right = texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
     both = pairs.join(left, "left").join(right, "right")
     return stored(both.mapInPandas(_confirm(words, percent), "left long, right long"), "links")
 
@@ -196,6 +193,10 @@ def join_similar(
     stars = members.where("doc_id > leader").select(
         F.col("doc_id").alias("left"), F.col("leader").alias("right")
     )
+    # Only texts that share a bucket are compared. Their number grows with the input, so they
+    # are never broadcast.
+    sharing = members.select("doc_id").distinct().hint("merge")
+    texts = stored(texts.join(sharing, "doc_id", "left_semi"), "texts")
     links = _confirmed(stars.distinct(), texts, words, percent).unionByName(copies)
     labels = components(links)
     rest = _between_components(
