@@ -75,7 +75,7 @@ class Chain:
             gradient = np.bincount(
                 features.ravel(), np.repeat(slope, features.shape[1]), minlength=len(self.weights)
             )
-            gradient += 1e-2 * self.weights
+            gradient = gradient + 1e-2 * self.weights
             squares += gradient**2
             self.weights -= (0.7 * gradient / np.sqrt(squares)).astype(np.float32)
             bias_slope = slope.sum()

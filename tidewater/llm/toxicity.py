@@ -56,6 +56,20 @@ def _chain_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(fresh)
 
 
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of all words, where chains start among them, and the words per text."""
+    features, starts, counts, total = [], [], [], 0
+    for part in text_slices([pd.DataFrame({"text": texts}, dtype=object)], "text", 1_000_000):
+        words = find_words(part["text"].tolist(), _BREAKS)
+        features.append(_features(words))
+        starts.append(_chain_starts(words)[:-1] + total)
+        counts.append(np.diff(words.offsets))
+        total += len(words.starts)
+    if not features:
+        features.append(_features(find_words([])))
+    return np.concatenate(features), np.concatenate([*starts, [total]]), np.concatenate([*counts, np.zeros(0, np.int64)])
+
+
 def _evidence(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """For each word, the evidence of its strongest feature for toxic text.
 
@@ -115,11 +129,12 @@ class ToxicityModel:
 
 def fit_toxicity(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     """Fit a model to documents marked as toxic (1) or not (0)."""
-    words = find_words(texts, _BREAKS)
-    features, counts = _features(words), np.diff(words.offsets)
+    features, starts, counts = _tokens(texts)
+    offsets = np.concatenate([[0], np.cumsum(counts)])
     own = np.repeat(np.asarray(toxic, dtype=float), counts)
     labels = ((_evidence(features, own) >= EVIDENCE) & (own > 0)).astype(float)
-    slots, starts = _slots(features), _chain_starts(words)
+    slots = _slots(features)
+    del features
     # Sentences without a tagged word are plentiful: a share of them is enough.
     tagged = np.add.reduceat(labels, starts[:-1]) > 0 if len(labels) else np.zeros(0, dtype=bool)
     plain = np.flatnonzero(~tagged)
@@ -129,7 +144,7 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     chain = Chain().fit(slots[at], np.concatenate([[0], np.cumsum(sizes)]), labels[at])
 
     model = ToxicityModel(chain, np.zeros(3))
-    rows, goal = model.summaries(chain.marginals(slots, starts), words.offsets), np.asarray(toxic, dtype=float)
+    rows, goal = model.summaries(chain.marginals(slots, starts), offsets), np.asarray(toxic, dtype=float)
     for _ in range(30):  # Newton steps of a small logistic regression
         guess = sigmoid(rows @ model.scale)
         slope = rows.T @ (guess - goal) + 1e-2 * model.scale
