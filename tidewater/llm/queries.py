@@ -15,6 +15,7 @@ from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.ngram_join import join_similar
 from tidewater.llm.pieces import encode_texts
 from tidewater.llm.pii import KINDS, find_personal_data
+from tidewater.llm.repeats import drop_repeats
 from tidewater.llm.toxicity import score_toxicity
 from tidewater.sources.tables import read_parquet_table
 
@@ -92,3 +93,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_neighbours(read_parquet_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of smaller ones, and a digest of the rest."""
+    return drop_repeats(read_parquet_table(spark, sf_dir, "documents")).drop("kept")

@@ -74,6 +74,14 @@ def find_words(texts: list[str | None], breaks: np.ndarray = _SPACES) -> Words:
     return Words(data, sums, starts, ends, offsets, text_ends - lengths + 1)
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` bytes."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
+    values = sums[size:] - sums[:-size]
+    return mix(values * powers(_BASE_INVERSE, len(data) + 1)[: len(values)])
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words parted by ASCII white space, and where each text's start."""
     words = find_words(texts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -28,7 +29,7 @@ def text_slices(
 ) -> Iterator[pd.DataFrame]:
     """Cut batches into runs of rows of about ``max_chars`` characters, one row at least."""
     for frame in frames:
-        lengths = frame[column].str.len().fillna(0).to_numpy(dtype="int64")
+        lengths = np.array([0 if text is None else len(text) for text in frame[column]], dtype=np.int64)
         groups = (lengths.cumsum() - lengths) // max_chars
         start = 0
         for end in range(1, len(frame) + 1):
