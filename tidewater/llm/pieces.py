@@ -27,7 +27,7 @@ from tidewater.llm.staging import text_slices
 #: The character that stands for a space.
 MARK = "▁"
 #: Words whose pieces a task remembers, and characters that it encodes at a time.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 150_000
 SLICE_CHARS = 1_000_000
 
 _WORDS = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
@@ -58,7 +58,7 @@ class PieceCodec:
         for value, number in enumerate(self.bytes):
             self.output[number] = bytes([value])
         self.known: dict[str, tuple[int, ...]] = {}
-        self.apart = lru_cache(maxsize=1 << 20)(self._apart)
+        self.apart = lru_cache(maxsize=1 << 18)(self._apart)
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces ends in just these two."""
