@@ -27,8 +27,9 @@ from tidewater.operators.ordinal import ordinal_in_scan_order
 # One CSV field after its leading comma: a complete quoted field followed by a comma or the
 # end, else unquoted text up to the next comma. Lines get a comma prepended, so every field
 # match consumes at least that comma and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# Possessive runs keep a long quoted field from exhausting the matcher's stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 SPLIT_COLS = ("__path", "__block")
 
@@ -46,7 +47,9 @@ def _path_part(uri: str) -> str:
 def _relative_name(path: Column, root: str) -> Column:
     """The file's path below ``root``, e.g. ``landing/yellow_tripdata_2021-01_p000.csv``."""
     tail = _path_part(root).rstrip("/") + "/"
-    return F.substring_index(path, tail, -1)
+    # The root comes first in the path; folders below it may have the same name.
+    start = F.locate(tail, path)
+    return F.when(start > 0, F.substring(path, start + len(tail), F.length(path))).otherwise(path)
 
 
 def read_lines(
