@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tidewater.sources.csv import HeaderMismatch, read_csv_multiline, read_csv_records
+from tidewater.sources.csv import HeaderMismatch, index_records, read_csv_multiline, read_csv_records
 
 
 def _write(root, name, text):
@@ -69,3 +69,33 @@ def test_multiline_zone_file_keeps_text_exactly(spark, tmp_dir):
         ("4", "N/A", None),
         ("5", " x ", "Ferry\nAnnex"),
     ]
+
+
+def test_rows_and_index_do_not_depend_on_how_later_passes_are_split(spark, tmp_dir):
+    # A blank and an over-long line now and then, so that index and line number drift apart.
+    expected = []
+    for name in ("a.csv", "b.csv"):
+        lines = ["n,v"]
+        for i in range(2, 3000):
+            lines.append("" if i % 97 == 0 else "1,2,3" if i % 101 == 0 else f"{i},{name}")
+            if lines[-1].endswith(name):
+                expected.append((len(expected), i, str(i), name))
+        _write(tmp_dir, name, "\n".join(lines))
+    for before, after in (("1", "32"), ("32", "1")):
+        try:
+            spark.conf.set("spark.sql.files.minPartitionNum", before)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+            records = index_records(read_csv_records(spark, tmp_dir, "*.csv")[0])
+            spark.conf.set("spark.sql.files.minPartitionNum", after)
+            rows = records.orderBy("index").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert [(r["index"], r.line_no, r.n, r.v) for r in rows] == expected
+
+
+def test_lone_carriage_return_stays_in_its_line(spark, tmp_dir):
+    _write(tmp_dir, "a.csv", "a,b\r\n1,x\ry\r\n2,z")
+    kept, _, names = read_csv_records(spark, tmp_dir, "*.csv")
+    assert names == ["a", "b"]
+    assert sorted((r.line_no, r.a, r.b) for r in kept.collect()) == [(2, "1", "x\ry"), (3, "2", "z")]

@@ -1,9 +1,7 @@
 import os
 
-from pyspark.sql import functions as F
-
 from helpers import bag
-from tidewater.operators import ordinal
+from tidewater.operators import joins
 from tidewater.operators.joins import attach_roles, lookup_join
 from tidewater.sources.csv import read_lines
 
@@ -40,18 +38,25 @@ def test_roles_drop_null_and_unmatched_and_repeat_on_duplicate_keys(spark):
     )
 
 
-def test_offsets_joined_by_shuffle_give_the_same_line_numbers(spark, tmp_dir, monkeypatch):
+def test_offsets_joined_by_shuffle_give_the_same_line_numbers(spark, tmp_dir, monkeypatch, capsys):
     folder = os.path.join(tmp_dir, "in")
     os.makedirs(folder)
     for name, n in (("a.txt", 300), ("b.txt", 7)):
         with open(os.path.join(folder, name), "w") as fh:
             fh.write("\n".join(f"{name}:{i}" for i in range(1, n + 1)))
     expected = {r.line: r.line_no for r in read_lines(spark, tmp_dir, "*.txt").collect()}
-    monkeypatch.setattr(ordinal, "MAX_OFFSET_ROWS", 0)
-    got = read_lines(spark, tmp_dir, "*.txt")
-    assert {r.line: r.line_no for r in got.collect()} == expected
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "SALT_BUCKETS", 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = read_lines(spark, tmp_dir, "*.txt")
+        got.explain()
+        assert "SortMergeJoin" in capsys.readouterr().out
+        rows = got.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r.line: r.line_no for r in rows} == expected
     assert all(expected[line] == int(line.split(":")[1]) for line in expected)
-    assert got.where(F.col("line_no") < 1).count() == 0
 
 
 def test_file_quality_counts_on_built_rows(spark):

@@ -2,9 +2,8 @@
 
 import os
 
-from tidewater.operators.ordinal import ordinal_in_scan_order
 from tidewater.plans import lake, taxi
-from tidewater.sources.csv import SPLIT_COLS, read_lines
+from tidewater.sources.csv import index_records, read_csv_records
 
 
 def _plan(df, capsys):
@@ -32,11 +31,10 @@ def test_line_numbers_and_index_join_only_broadcast_tables(spark, tmp_dir, capsy
     os.makedirs(os.path.join(tmp_dir, "in"))
     with open(os.path.join(tmp_dir, "in", "a.csv"), "w") as fh:
         fh.write("\n".join(f"{i},x" for i in range(100)))
-    lines = read_lines(spark, tmp_dir, "*.csv")
-    numbered = ordinal_in_scan_order(lines, SPLIT_COLS, name="index")
-    plan = _plan(numbered, capsys)
-    # The text scan feeds two broadcast hash joins and a projection: no exchange above it.
-    above = _ancestors(plan, "FileScan text [value")
+    records, _, _ = read_csv_records(spark, tmp_dir, "*.csv")
+    plan = _plan(index_records(records), capsys)
+    # The scan of the parsed records feeds two broadcast hash joins and a projection: no exchange above it.
+    above = _ancestors(plan, "FileScan parquet [line")
     assert sum(op.startswith("BroadcastHashJoin") for op in above) == 2
     assert not any(op.startswith(("Exchange", "Sort", "Window")) for op in above)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

@@ -1,8 +1,10 @@
 import os
+import shutil
 
 from helpers import bag
 from tidewater.plans import ingest
 from tidewater.plans.labels import label_trips
+from tidewater.sources.csv import index_records
 from tidewater.streaming import csv_load, tables
 
 HEADER = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,PULocationID,fare_amount"
@@ -56,24 +58,35 @@ def test_incremental_load_with_restart_equals_one_shot_load(spark, tmp_dir):
     # A second drain of an unchanged landing folder adds nothing.
     again = csv_load.load_csv_stream(*args)
     records, overlong, cols = ingest.trip_records(spark, root)
-    from tidewater.operators.ordinal import ordinal_in_scan_order
-
-    numbered = ordinal_in_scan_order(records, ingest.SPLIT_COLS, name="index")
-    typed, _ = ingest.typed_trips(numbered, cols, types=dict(TYPES))
+    typed, _ = ingest.typed_trips(index_records(records), cols, types=dict(TYPES))
     expected = bag(typed.select("index", *cols).collect())
     assert bag(result.collect()) == expected
     assert bag(again.collect()) == expected
     audit = csv_load.read_audit(spark, out["audit"]).collect()
     assert sorted(r.batch_id for r in audit) == list(range(len(audit)))
     assert sum(r.rows for r in audit) == len(expected) == 5
-    quarantined = {(r.line_no, r.reason, r.column_name) for r in spark.read.parquet(out["quarantine"]).collect()}
+    quarantined = {(r.line_no, r.reason, r.column_name, r.value, r.line) for r in spark.read.parquet(out["quarantine"]).collect()}
     assert quarantined == {
-        (2, "invalid_timestamp", "tpep_pickup_datetime"),
-        (3, "too_many_fields", None),
-        (2, "invalid_value", "VendorID"),
+        (2, "invalid_timestamp", "tpep_pickup_datetime", "2021-02-30 08:15:00", FILES[names[1]][1]),
+        (3, "too_many_fields", None, None, FILES[names[1]][2]),
+        (2, "invalid_value", "VendorID", "x", FILES[names[2]][1]),
     }
 
 
+def test_batch_replayed_after_a_lost_commit_adds_nothing(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "in")
+    out = [os.path.join(tmp_dir, k) for k in ("table", "audit", "quarantine", "ckpt")]
+    _land(root, sorted(FILES))
+    first = bag(csv_load.load_csv_stream(spark, root, f"{root}/landing", TYPES, *out).collect())
+    # A copy of the progress folder without its last commit: the stream runs that batch again.
+    progress = os.path.join(tmp_dir, "progress")
+    last = max(int(n) for n in os.listdir(f"{out[3]}/commits") if n.isdigit())
+    shutil.copytree(out[3], progress, ignore=lambda d, names: [n for n in names if d.endswith("commits") and str(last) in n])
+    again = csv_load.load_csv_stream(spark, root, f"{root}/landing", TYPES, *out[:3], progress)
+    assert os.path.exists(f"{progress}/commits/{last}")
+    assert bag(again.collect()) == first
+
+
 def test_stream_scan_keeps_each_line_once_across_restarts(spark, tmp_dir):
     root = os.path.join(tmp_dir, "in")
     names = sorted(FILES)

@@ -32,24 +32,26 @@ def lookup_join(
     left_on: Sequence[str],
     right_on: Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
+    max_broadcast_rows: int | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to a lookup table ``small`` (``how`` is ``inner`` or ``left``).
 
     Column names of the two sides must not overlap; the result has ``big``'s columns then
-    ``small``'s. NULL keys never match. In a stream-static join keep the lookup under the
-    broadcast limit: the salted fallback numbers rows, which a stream cannot do.
+    ``small``'s. NULL keys never match. Works for streams too: the salt is a hash of the
+    row, so a recomputed task deals its rows out as before.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"lookup_join supports inner and left joins, not {how!r}")
     if len(left_on) != len(right_on) or not left_on:
         raise ValueError("left_on and right_on must name the same number of key columns")
-    if fits_broadcast(small, max_broadcast_rows):
+    salt_buckets = salt_buckets or SALT_BUCKETS
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if fits_broadcast(small, limit):
         cond = [big[f"`{lk}`"] == small[f"`{rk}`"] for lk, rk in zip(left_on, right_on)]
         return big.join(F.broadcast(small), cond, how)
     salted_big = big.withColumn(
-        "__salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets))
+        "__salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salt_buckets))
     )
     salts = F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))
     salted_small = small.withColumn("__salt_r", F.explode(salts))
@@ -76,7 +78,7 @@ def attach_roles(
     dim_key: str,
     roles: Sequence[tuple[str, str]],
     columns: Sequence[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join ``dim`` to ``fact`` once per ``(foreign_key, prefix)`` role.
 

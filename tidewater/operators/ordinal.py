@@ -1,21 +1,12 @@
 """Gap-free row ordinals without a single-task window.
 
 A global ``row_number()`` over an ``ORDER BY`` runs in one task, and
-``monotonically_increasing_id`` leaves gaps between partitions. Both functions here give
-exact 0-based positions with work spread over all tasks:
-
-* :func:`ordinal_in_scan_order` for rows still in the order a file scan produced them
-  (no shuffle before it). Rows are tagged with ``monotonically_increasing_id``, which
-  counts up within each task; a small table of ``(split, first id, row count)`` per
-  input split gets a running sum over splits in file order and is broadcast back. The
-  data itself is never shuffled.
-* :func:`ordinal_by_sort` for rows in no useful order: a range-partitioned sort (with a
-  unique tie-breaker, so even a key repeated a billion times is spread over many
-  ranges), materialised once with a reliable checkpoint so every later pass sees the
-  same partitions, then the same per-partition offset table.
-
-Per-split and per-partition tables have one row per input split or shuffle partition,
-a number bounded by the data size divided by the split size.
+``monotonically_increasing_id`` leaves gaps between partitions. Here the rows are first
+stored together with the position that ``monotonically_increasing_id`` gave them while
+they were written. A small table with one row per split (a run of rows that one task wrote
+in order) then says how far each split's positions must be shifted. Everything is derived
+from stored values, so the result does not depend on how later reads cut the files, on the
+number of cores, or on the kind of join.
 """
 
 from __future__ import annotations
@@ -25,104 +16,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.workspace import shared_root
-
-# An offset table this large is joined by shuffle rather than broadcast. Its rows are a
-# split key and two numbers; one row per input split.
-MAX_OFFSET_ROWS = 2_000_000
-
-# Offset tables cached by this process, so a long-running job (a stream handling one batch
-# after another) can release them once the batch that used them is written.
-_cached: list[DataFrame] = []
-
-
-def release_offset_tables() -> None:
-    """Unpersist the offset tables cached so far (call after their results are written)."""
-    while _cached:
-        _cached.pop().unpersist()
-
-
-def _offset_table(
-    tagged: DataFrame,
-    split_cols: Sequence[str],
-    order_cols: Sequence[str],
-    group_cols: Sequence[str],
-    id_col: str,
-    prefix: str,
-) -> DataFrame:
-    stats = tagged.groupBy(*split_cols).agg(
-        F.min(id_col).alias(f"{prefix}_min"), F.count(F.lit(1)).alias(f"{prefix}_n")
-    )
-    spec = Window.partitionBy(*group_cols) if group_cols else Window
-    # One row per split: the window's single partition (when there are no groups) holds
-    # only this small table.
-    w = spec.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stats = stats.withColumn(f"{prefix}_off", F.sum(f"{prefix}_n").over(w) - F.col(f"{prefix}_n"))
-    # The small table is computed once, kept in memory for the join, and counted to choose
-    # the join. Its input is a deterministic scan, so a lost cached block is recomputed
-    # with the same values.
-    stats = stats.cache()
-    _cached.append(stats)
-    return stats, stats.count()
-
-
-def _join_offsets(
-    tagged: DataFrame, stats: DataFrame, n_splits: int, split_cols: Sequence[str]
-) -> DataFrame:
-    right = stats.select(
-        *[F.col(f"`{c}`").alias(f"__k_{c}") for c in split_cols],
-        *[c for c in stats.columns if c not in split_cols],
-    )
-    cond = [tagged[f"`{c}`"] == right[f"`__k_{c}`"] for c in split_cols]
-    side = F.broadcast(right) if n_splits <= MAX_OFFSET_ROWS else right
-    joined = tagged.join(side, cond, "inner")
-    return joined.drop(*[f"__k_{c}" for c in split_cols])
+from tidewater.operators.joins import lookup_join
+from tidewater.workspace import Scratch
 
 
-def ordinal_in_scan_order(
-    df: DataFrame,
-    split_cols: Sequence[str],
-    name: str = "index",
-    order_cols: Sequence[str] | None = None,
-    group_cols: Sequence[str] = (),
-    start: int | str = 0,
+def split_shifts(
+    stored: DataFrame, split_cols: Sequence[str], position: str, group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``name``: the row's 0-based position, counting from ``start``.
+    """What to add to the stored ``position`` of each split's rows to count from 0.
 
-    ``df`` must be in scan order: a file scan followed only by narrow, deterministic
-    steps (projections, filters, broadcast joins). ``split_cols`` identify the input
-    split a row came from, e.g. the file path and the split's start offset, and
-    ``order_cols`` (default ``split_cols``) order the splits. With ``group_cols`` the
-    count restarts in each group (line numbers per file). ``start`` may be a column
-    name, to continue a count kept elsewhere.
+    Splits follow each other in ``split_cols`` order; with ``group_cols``, the count starts
+    again in each group. One row per split: the window sees only this small table.
     """
-    order_cols = list(order_cols or split_cols)
-    rid = "__rid"
-    tagged = df.withColumn(rid, F.monotonically_increasing_id())
-    stats, n_splits = _offset_table(tagged, split_cols, order_cols, group_cols, rid, "__o")
-    joined = _join_offsets(tagged, stats, n_splits, split_cols)
-    base = F.col(f"`{start}`") if isinstance(start, str) else F.lit(start)
-    value = (base + F.col("__o_off") + F.col(rid) - F.col("__o_min")).cast("bigint")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], value.alias(name))
+    w = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy(*split_cols)
+    earlier = F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        stored.groupBy(*split_cols)
+        .agg(F.min(position).alias("__first"), F.count(F.lit(1)).alias("__n"))
+        .select(*[F.col(c).alias(f"__of_{c}") for c in split_cols], (earlier - F.col("__first")).alias("__shift"))
+    )
 
 
-def ordinal_in_scan_order_with_count(
-    df: DataFrame,
+def ordinal_of_stored(
+    rows: DataFrame,
+    shifts: DataFrame,
     split_cols: Sequence[str],
-    name: str = "index",
+    position: str,
+    name: str,
     start: int = 0,
-) -> tuple[DataFrame, int]:
-    """:func:`ordinal_in_scan_order` over splits in ``split_cols`` order, plus the row count.
-
-    The count comes from the per-split table, so it costs no extra pass over the data.
-    """
-    rid = "__rid"
-    tagged = df.withColumn(rid, F.monotonically_increasing_id())
-    stats, n_splits = _offset_table(tagged, split_cols, list(split_cols), (), rid, "__o")
-    total = stats.agg(F.coalesce(F.sum("__o_n"), F.lit(0)).alias("n")).first()["n"]
-    joined = _join_offsets(tagged, stats, n_splits, split_cols)
-    value = (F.lit(start) + F.col("__o_off") + F.col(rid) - F.col("__o_min")).cast("bigint")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], value.alias(name)), int(total)
+) -> DataFrame:
+    """Add ``name``: the stored position shifted to a gap-free count from ``start``."""
+    keys = [f"__of_{c}" for c in split_cols]
+    value = (F.col(position) + F.col("__shift") + F.lit(start)).cast("bigint")
+    return lookup_join(rows, shifts, split_cols, keys).withColumn(name, value).drop("__shift", *keys)
 
 
 def ordinal_by_sort(
@@ -130,25 +56,17 @@ def ordinal_by_sort(
 ) -> DataFrame:
     """Add ``name`` as the 0-based rank in ``order_cols`` order, placed first.
 
-    Rows equal in ``order_cols`` take consecutive ranks in scan order.
+    Rows equal in ``order_cols`` take consecutive ranks in any order. The range-partitioned
+    sort has a tie-breaker, so that a key repeated a billion times is spread over many tasks.
     """
-    shared_root(df.sparkSession)
-    tie = "__tie"
     ordered = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in order_cols], F.col(tie))
-        .withColumn("__pid", F.spark_partition_id())
+        df.withColumn("__tie", F.monotonically_increasing_id())
+        .orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in order_cols], "__tie")
+        .drop("__tie")
+        .withColumn("__range", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    stats = ordered.groupBy("__pid").agg(
-        F.min("__pos").alias("__p_min"), F.count(F.lit(1)).alias("__p_n")
-    )
-    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One row per shuffle partition: a bounded broadcast.
-    stats = stats.withColumn("__p_off", F.sum("__p_n").over(w) - F.col("__p_n")).select(
-        F.col("__pid").alias("__k_pid"), "__p_min", "__p_off"
     )
-    joined = ordered.join(F.broadcast(stats), ordered["__pid"] == stats["__k_pid"])
-    value = (F.lit(start) + F.col("__p_off") + F.col("__pos") - F.col("__p_min")).cast("bigint")
-    return joined.select(value.alias(name), *[F.col(f"`{c}`") for c in df.columns])
+    stored = Scratch(df.sparkSession).store(ordered, "sorted-rows")
+    shifts = split_shifts(stored, ["__range"], "__pos")
+    ranked = ordinal_of_stored(stored, shifts, ["__range"], "__pos", "__rank", start)
+    return ranked.select(F.col("__rank").alias(name), *[F.col(f"`{c}`") for c in df.columns])

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.nulls import NULL_MARKERS, null_markers_to_null
 from tidewater.functions.types import apply_types, cast_text, infer_types
-from tidewater.operators.ordinal import ordinal_in_scan_order, release_offset_tables
 from tidewater.sinks.tables import replace_table
-from tidewater.sources.csv import SPLIT_COLS, read_csv_multiline, read_csv_records
+from tidewater.sources.csv import index_records, read_csv_multiline, read_csv_records
+from tidewater.workspace import Scratch
 
 TRIP_PATTERN = "yellow_tripdata_*.csv"
 TRIP_TIME_COLS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
-QUARANTINE_COLS = ("file_name", "line_no", "line", "reason", "column_name")
 
 # Column types of the trip file layout, for loads whose schema is fixed before the data
 # is seen (incremental loads): the header's 18 columns in order.
@@ -58,44 +57,50 @@ def trip_records(
     pattern: str = TRIP_PATTERN,
     markers: Sequence[str] = NULL_MARKERS,
     names: Sequence[str] | None = None,
+    scratch: Scratch | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """``(records, overlong, names)``: trip lines as STRING columns with markers nulled."""
-    kept, overlong, found = read_csv_records(spark, root, pattern, names)
+    kept, overlong, found = read_csv_records(spark, root, pattern, names, scratch)
     return null_markers_to_null(kept, found, markers), overlong, found
 
 
 def bad_values(text: DataFrame, types: dict[str, str]) -> DataFrame:
     """Quarantine rows for text that is present but does not fit its column's type.
 
-    One row per bad value: ``file_name``, ``line_no``, the value as ``line``, the reason
-    and the column name. The checked columns are unpivoted into (column, value) rows,
-    and each value is checked with the same cast that loads it, chosen by the column's
+    One row per bad value: ``file_name``, ``line_no``, the raw ``line``, the reason, the
+    column name and the ``value``. The checked columns are unpivoted into (column, value)
+    rows, and each value is checked with the same cast that loads it, chosen by the column's
     type: one pass, and a check expression no larger than the number of distinct types.
     """
-    checked = [(c, t) for c, t in types.items() if t != "STRING"]
+    checked = {c: t for c, t in types.items() if t != "STRING"}
     if not checked:
-        return text.where(F.lit(False)).select(
-            "file_name",
-            "line_no",
-            F.lit(None).cast("string").alias("line"),
-            F.lit(None).cast("string").alias("reason"),
-            F.lit(None).cast("string").alias("column_name"),
-        )
+        nothing = [F.lit(None).cast("string").alias(c) for c in ("reason", "column_name", "value")]
+        return text.where(F.lit(False)).select("file_name", "line_no", "line", *nothing)
+    origin = ["__file", "__line_no", "__line"]
     long_form = text.select(
-        "file_name", "line_no", *[F.col(f"`{c}`").cast("string").alias(c) for c, _ in checked]
-    ).unpivot(["file_name", "line_no"], [c for c, _ in checked], "column_name", "line")
-    type_of = F.create_map(*[F.lit(x) for c, t in checked for x in (c, t)])[F.col("column_name")]
-    value = F.col("line")
-    bad = None
-    for t in sorted({t for _, t in checked}):
-        test = (F.col("__type") == t) & cast_text(value, t).isNull()
-        bad = test if bad is None else bad | test
+        F.col("file_name").alias("__file"),
+        F.col("line_no").alias("__line_no"),
+        F.col("line").alias("__line"),
+        *[F.col(f"`{c}`").cast("string").alias(c) for c in checked],
+    ).unpivot(origin, [F.col(f"`{c}`") for c in checked], "column_name", "value")
+    type_of = F.create_map(*[F.lit(x) for pair in checked.items() for x in pair])[F.col("column_name")]
+    value = F.col("value")
+    bad = F.lit(False)
+    for t in sorted(set(checked.values())):
+        bad = bad | ((F.col("__type") == t) & cast_text(value, t).isNull())
     reason = F.when(F.col("__type") == "TIMESTAMP_NTZ", "invalid_timestamp").otherwise("invalid_value")
     return (
         long_form.where(value.isNotNull())
         .withColumn("__type", type_of)
         .where(bad)
-        .select("file_name", "line_no", "line", reason.alias("reason"), "column_name")
+        .select(
+            F.col("__file").alias("file_name"),
+            F.col("__line_no").alias("line_no"),
+            F.col("__line").alias("line"),
+            reason.alias("reason"),
+            "column_name",
+            "value",
+        )
     )
 
 
@@ -131,18 +136,14 @@ def load_trip_csv(
     ``quarantine_path`` is a new folder for this run's quarantined lines; an existing
     folder is never overwritten.
     """
-    records, overlong, names = trip_records(spark, root, pattern, markers)
-    # Parsed once, then read by three passes (type inference, quarantine, table write).
-    # A lost block is parsed again from the files, with the same result.
-    numbered = ordinal_in_scan_order(records, SPLIT_COLS, name="index").persist()
-    typed, _ = typed_trips(numbered, names, timestamp_cols)
-    quarantine = overlong
-    if timestamp_cols:
-        quarantine = quarantine.unionByName(bad_times(numbered, timestamp_cols))
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
+    scratch = Scratch(spark)
+    records, overlong, names = trip_records(spark, root, pattern, markers, scratch=scratch)
+    typed, _ = typed_trips(index_records(records), names, timestamp_cols)
+    overlong.unionByName(bad_times(records, timestamp_cols)).write.mode("errorifexists").parquet(
+        quarantine_path
+    )
     replace_table(typed.select("index", *[F.col(f"`{n}`") for n in names]), table)
-    numbered.unpersist()
-    release_offset_tables()
+    scratch.clear()
     return spark.table(table)
 
 
@@ -162,14 +163,15 @@ def land_trip_csv(
     """
     from tidewater.plans.lake import land
 
-    records, overlong, names = trip_records(spark, root, pattern)
+    scratch = Scratch(spark)
+    records, overlong, names = trip_records(spark, root, pattern, scratch=scratch)
     typed, _ = typed_trips(records, names, TRIP_TIME_COLS)
     overlong.unionByName(bad_times(records, TRIP_TIME_COLS)).write.mode("errorifexists").parquet(
         quarantine_path
     )
     rows = typed.select("file_name", "line_no", *[F.col(f"`{n}`") for n in names])
     landed = land(spark, rows, lake_files, "file_name", lake_root)
-    release_offset_tables()
+    scratch.clear()
     return landed
 
 
@@ -182,18 +184,21 @@ def load_trip_csv_to_jdbc(
     quarantine_path: str,
     num_partitions: int = 8,
     pattern: str = TRIP_PATTERN,
+    timestamp_cols: Sequence[str] = (),
 ) -> DataFrame:
     """The trip ingest with the result written to a JDBC table (drop, create, insert)."""
     from tidewater.sinks.jdbc import write_jdbc
     from tidewater.sources.jdbc import read_jdbc_table
 
-    records, overlong, names = trip_records(spark, root, pattern)
-    numbered = ordinal_in_scan_order(records, SPLIT_COLS, name="index")
-    typed, _ = typed_trips(numbered, names)
-    overlong.write.mode("errorifexists").parquet(quarantine_path)
+    scratch = Scratch(spark)
+    records, overlong, names = trip_records(spark, root, pattern, scratch=scratch)
+    typed, _ = typed_trips(index_records(records), names, timestamp_cols)
+    overlong.unionByName(bad_times(records, timestamp_cols)).write.mode("errorifexists").parquet(
+        quarantine_path
+    )
     out = typed.select("index", *[F.col(f"`{n}`") for n in names])
     write_jdbc(out, url, table, properties, mode="overwrite", num_partitions=num_partitions)
-    release_offset_tables()
+    scratch.clear()
     return read_jdbc_table(spark, url, table, properties, "index", num_partitions)
 
 

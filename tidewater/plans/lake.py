@@ -52,9 +52,14 @@ def lake_schema(rows_schema: T.StructType) -> T.StructType:
 
 
 def write_by_load_date(rows: DataFrame, lake_root: str) -> None:
-    """Write rows under ``lake_root`` by ``load_date``, replacing only the dates present."""
+    """Write rows under ``lake_root`` by ``load_date``, replacing only the dates present.
+
+    Each date's rows are brought together first, a busy date's in several tasks: otherwise
+    every task would write a small file for every date it holds.
+    """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", F.col("load_date"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_date")
         .parquet(lake_root)

@@ -5,10 +5,10 @@ name and line number (for quarantine, lineage into the lake, and exactly-once st
 Fields are split with Spark's regex functions, not Python: a field is either a quoted
 ``"..."`` (commas and doubled quotes inside) or unquoted text up to the next comma.
 
-Line numbers come from :func:`tidewater.operators.ordinal.ordinal_in_scan_order`: the
-text scan is split across tasks, and a small per-split table of row counts places each
-split's lines after those of the earlier splits of the same file. No shuffle touches the
-lines.
+The text is scanned once: its lines are stored with the file, split and position they came
+from, and the parsed records likewise. Line numbers, the header check and the ordinal of the
+loaded rows are all derived from those stored values, so they do not depend on how many cores
+a later pass has. No shuffle touches the lines.
 
 Files whose quoted fields may span lines (the zone lookup) are read with Spark's own CSV
 reader in ``multiLine`` mode, which reads each such file in one task.
@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordinal import ordinal_in_scan_order
+from tidewater.operators.ordinal import ordinal_of_stored, split_shifts
+from tidewater.workspace import Scratch
 
 # One CSV field after its leading comma: a complete quoted field followed by a comma or the
 # end, else unquoted text up to the next comma. Lines get a comma prepended, so every field
@@ -31,7 +32,11 @@ from tidewater.operators.ordinal import ordinal_in_scan_order
 FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 _QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
-SPLIT_COLS = ("__path", "__block")
+# The text split a line came from, and the stored piece of it that a record was parsed in.
+TEXT_SPLIT = ["__path", "__block"]
+RECORD_SPLIT = [*TEXT_SPLIT, "__stored_path", "__stored_block"]
+# Text lines end at line feeds; a carriage return before one belongs to the line break.
+LINE_OPTIONS = {"lineSep": "\n"}
 
 
 class HeaderMismatch(ValueError):
@@ -52,64 +57,52 @@ def _relative_name(path: Column, root: str) -> Column:
     return F.when(start > 0, F.substring(path, start + len(tail), F.length(path))).otherwise(path)
 
 
-def read_lines(
-    spark: SparkSession,
-    root: str,
-    pattern: str = "*",
-    files: Sequence[str] | None = None,
-) -> DataFrame:
-    """Physical lines of the files under ``root`` whose names match ``pattern``.
-
-    Columns: ``file_name`` (path below ``root``), ``line_no`` (1-based within the file),
-    ``line`` (text without its line break), plus the split columns ``__path`` and
-    ``__block`` that later numbering steps use. ``files`` reads the given paths instead
-    of searching ``root``.
-    """
-    reader = spark.read.option("wholetext", "false")
-    if files is None:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
-        raw = reader.text(root)
-    else:
-        raw = reader.text(list(files))
-    return lines_of(raw, root)
-
-
 def tag_text(raw: DataFrame) -> DataFrame:
     """``line``, ``__path``, ``__block`` of a text scan, taken straight from the scan.
 
     In a stream, apply this to the streaming source; the numbering then runs per batch.
     """
     return raw.select(
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
     )
 
 
-def lines_of(raw: DataFrame, root: str) -> DataFrame:
-    """Number the lines of a text scan (``value`` column, file metadata available)."""
-    return number_lines(tag_text(raw), root)
+def store_lines(tagged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store tagged lines, still in scan order, with their position and field count."""
+    return scratch.store(
+        tagged.withColumn("__n_fields", F.size(split_fields(F.col("line")))).withColumn(
+            "__pos", F.monotonically_increasing_id()
+        ),
+        "csv-lines",
+    )
 
 
-def number_lines(tagged: DataFrame, root: str) -> DataFrame:
-    """Add ``file_name`` and 1-based ``line_no`` to tagged lines still in scan order."""
-    numbered = ordinal_in_scan_order(
-        tagged,
-        SPLIT_COLS,
-        name="line_no",
-        order_cols=["__block"],
-        group_cols=["__path"],
-        start=1,
-    )
-    return numbered.select(
-        _relative_name(F.col("__path"), root).alias("file_name"),
-        "line_no",
-        "line",
-        "__path",
-        "__block",
+def number_lines(stored: DataFrame, root: str, rows: DataFrame | None = None) -> DataFrame:
+    """Add ``file_name`` (path below ``root``) and the 1-based ``line_no`` to stored lines.
+
+    ``rows`` are those to number (default: all), each with its line's stored columns.
+    """
+    shifts = split_shifts(stored, TEXT_SPLIT, "__pos", group_cols=["__path"])
+    rows = stored if rows is None else rows
+    return ordinal_of_stored(rows, shifts, TEXT_SPLIT, "__pos", "line_no", start=1).withColumn(
+        "file_name", _relative_name(F.col("__path"), root)
     )
 
 
+def scan_text(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Tagged lines of the files under ``root`` whose names match ``pattern``."""
+    reader = spark.read.options(**LINE_OPTIONS, recursiveFileLookup="true", pathGlobFilter=pattern)
+    return tag_text(reader.text(root))
+
+
+def read_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Physical lines of the files under ``root``: ``file_name``, ``line_no``, ``line``."""
+    stored = store_lines(scan_text(spark, root, pattern), Scratch(spark))
+    return number_lines(stored, root).select("file_name", "line_no", "line")
+
+
 def split_fields(line: Column) -> Column:
     """The raw (still quoted) fields of a line; an empty line has none."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
@@ -125,10 +118,12 @@ def unquote(field: Column) -> Column:
     return F.when(value != "", value)
 
 
-def header_names(lines: DataFrame) -> list[str]:
+def header_names(stored: DataFrame) -> list[str]:
     """The one header shared by all files (their first lines); fails when they differ."""
     heads = (
-        lines.where(F.col("line_no") == 1)
+        stored.where(F.col("__block") == 0)
+        .groupBy("__path")
+        .agg(F.min_by("line", "__pos").alias("line"))
         .select(F.transform(split_fields(F.col("line")), unquote).alias("names"))
         .distinct()
         .limit(2)
@@ -145,55 +140,46 @@ def header_names(lines: DataFrame) -> list[str]:
     return names
 
 
-def parse_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Data records of numbered lines: the header and blank lines are dropped.
-
-    Adds ``__n_fields``; fields beyond the record's own count are NULL (short lines are
-    padded). Columns: ``file_name``, ``line_no``, ``line``, the split columns, then one
-    STRING column per name.
-    """
-    fields = split_fields(F.col("line"))
-    records = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn(
-        "__fields", fields
-    )
-    values = [unquote(F.get(F.col("__fields"), i)).alias(n) for i, n in enumerate(names)]
-    return records.select(
-        "file_name",
-        "line_no",
-        "line",
-        *SPLIT_COLS,
-        F.size("__fields").alias("__n_fields"),
-        *values,
+def records_of_lines(
+    stored: DataFrame, root: str, scratch: Scratch, names: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``(kept, quarantined, names)`` from stored lines; see :func:`read_csv_records`."""
+    found = header_names(stored)
+    if names is not None and list(names) != found:
+        raise HeaderMismatch(f"header {found} differs from the fixed columns {list(names)}")
+    values = [unquote(F.get(F.col("__fields"), i)).alias(n) for i, n in enumerate(found)]
+    parsed = (
+        stored.where((F.col("line") != "") & (F.col("__n_fields") <= len(found)))
+        .select(
+            "line",
+            *TEXT_SPLIT,
+            "__pos",
+            F.col("_metadata.file_path").alias("__stored_path"),
+            F.col("_metadata.file_block_start").alias("__stored_block"),
+            F.monotonically_increasing_id().alias("__record"),
+            split_fields(F.col("line")).alias("__fields"),
+        )
+        .select("*", *values)
+        .drop("__fields")
     )
-
-
-def split_overlong(records: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """``(kept, quarantined)``: records with at most ``width`` fields, and the rest.
-
-    Quarantined rows carry ``file_name``, ``line_no``, ``line``, ``reason`` and
-    ``column_name`` (NULL here: the whole line is at fault).
-    """
-    kept = records.where(F.col("__n_fields") <= width)
-    bad = records.where(F.col("__n_fields") > width).select(
+    # A file's header is the first record of its first split: without it, the positions of
+    # the other records still follow each other.
+    kept = number_lines(stored, root, scratch.store(parsed, "csv-records")).where("line_no > 1")
+    overlong = number_lines(stored, root, stored.where(F.col("__n_fields") > len(found))).select(
         "file_name",
         "line_no",
         "line",
         F.lit("too_many_fields").alias("reason"),
         F.lit(None).cast("string").alias("column_name"),
+        F.lit(None).cast("string").alias("value"),
     )
-    return kept, bad
+    return kept, overlong, found
 
 
-def records_of_lines(
-    lines: DataFrame, names: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """``(kept, quarantined, names)`` from numbered lines; see :func:`read_csv_records`."""
-    found = header_names(lines)
-    if names is not None and list(names) != found:
-        raise HeaderMismatch(f"header {found} differs from the fixed columns {list(names)}")
-    records = parse_records(lines, found)
-    kept, bad = split_overlong(records, len(found))
-    return kept.drop("line", "__n_fields"), bad, found
+def index_records(records: DataFrame, start: int = 0) -> DataFrame:
+    """Add ``index``: the record's position among all kept ones, by file name, then line."""
+    shifts = split_shifts(records, RECORD_SPLIT, "__record")
+    return ordinal_of_stored(records, shifts, RECORD_SPLIT, "__record", "index", start)
 
 
 def read_csv_records(
@@ -201,15 +187,20 @@ def read_csv_records(
     root: str,
     pattern: str = "*.csv",
     names: Sequence[str] | None = None,
+    scratch: Scratch | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Read CSV files with a header into STRING columns, with provenance.
 
     Returns ``(kept, quarantined, names)``. ``kept`` has ``file_name``, ``line_no``, the
-    split columns and one STRING column per header name; empty fields are NULL and all
-    other text, markers included, is kept. ``names`` fixes the header instead of reading
-    it; every file's header must match it either way.
+    raw ``line``, one STRING column per header name and the stored positions that
+    :func:`index_records` uses; blank lines are left out, short ones padded, empty fields
+    are NULL and all other text, markers included, is kept. ``quarantined`` holds the lines
+    with more fields than the header. ``names`` fixes the header instead of reading it;
+    every file's header must match it either way.
     """
-    return records_of_lines(read_lines(spark, root, pattern), names)
+    scratch = scratch or Scratch(spark)
+    stored = store_lines(scan_text(spark, root, pattern), scratch)
+    return records_of_lines(stored, root, scratch, names)
 
 
 def read_csv_multiline(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,3 +37,29 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def fresh_name(label: str) -> str:
     """A new catalog identifier (database or table name) unique to this call."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+class Scratch:
+    """Intermediate tables of one job, kept as Parquet in the shared folder.
+
+    Stored rows stay the same however often they are read and whichever executors are
+    left. ``clear`` removes the job's own folders once its results are written; a job that
+    returns rows still to be computed leaves them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        path = fresh_dir(self._spark, label)
+        df.write.option("compression", "zstd").parquet(path)
+        self._made.append(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path
+        conf = self._spark._jsc.hadoopConfiguration()
+        while self._made:
+            folder = jvm_path(self._made.pop())
+            folder.getFileSystem(conf).delete(folder, True)
