@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.staging import stored
+from tidewater.llm.staging import hash_sample, stored
 
 #: Vectors that the parts are learned from, at most; parts, and parts that a query visits.
 SAMPLE, PARTS, VISITED = 8000, 64, 36
@@ -166,7 +166,7 @@ def nearest_neighbours(
     # Of equal vectors, only the smallest identifiers can be among the nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")
     distinct = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1)
-    chosen = distinct.where("copy = 1").orderBy(F.xxhash64("vector"), "vec_id").limit(sample).select("vector").toPandas()
+    chosen = hash_sample(usable, "vector", sample).toPandas()
     router = Router.fit(np.stack(chosen["vector"]), parts) if len(chosen) else Router(np.zeros((1, 1)))
 
     @F.pandas_udf("int")

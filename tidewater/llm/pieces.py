@@ -11,18 +11,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from os.path import commonprefix
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tidewater.llm.staging import text_slices
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
 
 #: The character that stands for a space.
 MARK = "▁"
@@ -132,24 +132,34 @@ def encode_texts(documents: DataFrame, model_path: str, text_column: str = "text
     spark = documents.sparkSession
     model = bytes(spark.read.format("binaryFile").load(model_path).select("content").first()[0])
 
-    @F.pandas_udf("pieces array<int>, round_trip boolean")
-    def encoded(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    added = ("pieces", "n_pieces", "round_trip")
+    kept = documents.select(
+        *(
+            F.col(f"`{name}`").cast("string").alias(name) if name == text_column else F.col(f"`{name}`")
+            for name in documents.columns
+            if name.lower() not in added
+        )
+    )
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(model)
-        for column in columns:
-            parts = [pd.DataFrame({"pieces": [], "round_trip": []})]
-            for part in text_slices([column.rename("text").to_frame()], "text", SLICE_CHARS):
-                texts = part["text"].tolist()
+        for batch in batches:
+            lengths = pc.fill_null(pc.utf8_length(batch.column(text_column)), 0).to_numpy().astype(np.int64)
+            cuts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // SLICE_CHARS)) + 1
+            # Each slice leaves before the next is encoded, so that memory holds only one.
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                part = batch.slice(start, end - start)
+                texts = part.column(text_column).to_pylist()
                 numbers = codec.encode(texts)
                 same = [codec.decode(own) == (text or "") for own, text in zip(numbers, texts, strict=True)]
-                arrays = [np.array(own, dtype=np.int32) for own in numbers]
-                parts.append(pd.DataFrame({"pieces": arrays, "round_trip": same}))
-            yield pd.concat(parts[1:] or parts, ignore_index=True)
-
-    kept = [name for name in documents.columns if name.lower() not in ("pieces", "n_pieces", "round_trip")]
-    packed = documents.select(F.struct(*kept).alias("row"), encoded(F.col(text_column).cast("string")).alias("result"))
-    return packed.select(
-        "row.*",
-        "result.pieces",
-        F.size("result.pieces").cast("long").alias("n_pieces"),
-        "result.round_trip",
-    )
+                results = [
+                    pa.array(numbers, pa.list_(pa.int32())),
+                    pa.array(map(len, numbers), pa.int64()),
+                    pa.array(same, pa.bool_()),
+                ]
+                yield pa.RecordBatch.from_arrays([*part.columns, *results], [*part.schema.names, *added])
+
+    fields = StructType(list(kept.schema.fields))
+    for name, kind in zip(added, (ArrayType(IntegerType()), LongType(), BooleanType()), strict=True):
+        fields = fields.add(name, kind)
+    return kept.mapInArrow(encoded, fields)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.staging import text_slices
+from tidewater.llm.staging import hash_sample, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents with digits that the field is fitted on, at most.
@@ -194,16 +194,11 @@ def find_personal_data(
     ``kind``, ``start`` and ``end`` (code points, end exclusive) by kind in the order of
     ``KINDS`` and then by start; input columns of these names are replaced. ``spans`` holds
     all pattern spans and those that the field adds. Null and empty texts have none. The
-    field is fitted on up to ``training_documents`` texts with digits, chosen by content
+    field is fitted on up to ``training_documents`` distinct texts with digits, chosen by content
     hash; without any, the patterns' spans alone decide.
     """
-    sample = (
-        documents.select(F.col(text_column).cast("string").alias("text"))
-        .where(F.col("text").rlike("[0-9]{2}"))
-        .orderBy(F.xxhash64("text"))
-        .limit(training_documents)
-        .toPandas()
-    )
+    texts = documents.select(F.col(text_column).cast("string").alias("text")).where(F.col("text").rlike("[0-9]{2}"))
+    sample = hash_sample(texts, "text", training_documents).toPandas()
     model = SkipChain(sample["text"].tolist())
     span = "array<struct<kind: string, start: long, end: long>>"
 

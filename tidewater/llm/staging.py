@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewater.workspace import fresh_dir
 
@@ -24,6 +25,20 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def hash_sample(frame: DataFrame, column: str, count: int) -> DataFrame:
+    """``count`` distinct values of a column, all if it has fewer: those of the smallest hashes.
+
+    The number of distinct values sets a bound on the hash first, with half as many again to
+    spare. So about ``1.5 * count`` values leave their tasks, however large the table is.
+    """
+    values = frame.select(column, F.xxhash64(column).alias("hash")).where(F.col(column).isNotNull())
+    distinct = values.agg(F.approx_count_distinct("hash", 0.02)).first()[0]
+    share = min(1.0, 1.5 * count / max(distinct, 1))
+    bound = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    near = values.where(F.col("hash") <= bound).groupBy("hash").agg(F.min(column).alias(column))
+    return near.orderBy("hash").limit(count).select(column)
+
+
 def text_slices(
     frames: Iterable[pd.DataFrame], column: str, max_chars: int = SLICE_CHARS
 ) -> Iterator[pd.DataFrame]:
