@@ -13,6 +13,8 @@ def norm(value):
         return round(value, 9)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 
@@ -21,7 +23,7 @@ def bag(rows):
     return Counter(tuple(norm(v) for v in r) for r in rows)
 
 
-def duck(data_dir: str, sql: str, tables=("taxi_trips", "taxi_zones", "lake_files", "csv_lines")):
+def duck(data_dir: str, sql: str, tables=("taxi_trips", "taxi_zones", "taxi_zones_next", "lake_files", "csv_lines")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")

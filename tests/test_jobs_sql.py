@@ -20,6 +20,7 @@ CASES = [
     (taxi.parse_timestamps_lenient, taxi.PARSE_TIMESTAMPS_SQL),
     (taxi.trip_label_rejects, taxi.TRIP_LABEL_REJECTS_SQL),
     (taxi.zone_key_duplicates, taxi.ZONE_KEY_DUPLICATES_SQL),
+    (taxi.zone_label_changes, taxi.ZONE_LABEL_CHANGES_SQL),
     (taxi.duplicate_trip_rows, taxi.DUPLICATE_TRIP_ROWS_SQL),
     (taxi.trip_file_quality, taxi.TRIP_FILE_QUALITY_SQL),
     (taxi.row_ordinal, taxi.ROW_ORDINAL_SQL),

@@ -18,6 +18,8 @@ from tidewater.plans import labels
 from tidewater.sources.tables import read_parquet_table
 
 TRIP_ORDER = ("source_file", "line_no")
+# The zone lookup and the load that replaces it.
+ZONE_LOADS = ("taxi_zones", "taxi_zones_next")
 ZONE_COLS = ("Borough", "Zone", "service_zone")
 
 
@@ -318,3 +320,39 @@ FROM taxi_trips
 def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """``index``: each trip's 0-based position in file order, then every trip column."""
     return ordinal.ordinal_by_sort(_trips(spark, data_dir), TRIP_ORDER, "index")
+
+
+def zone_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones whose ``Borough/Zone`` labels differ between two loads of the lookup.
+
+    Labels of trips already loaded depend on them. Each load's labels are listed in byte
+    order with repeats, since a zone listed twice doubles its trips; a load that lacks the
+    zone has an empty list.
+    """
+    loads = [
+        read_parquet_table(spark, data_dir, table).select(
+            "LocationID",
+            *(F.when(F.lit(table == own), zone_label("Borough", "Zone")).alias(own) for own in ZONE_LOADS),
+        )
+        for table in ZONE_LOADS
+    ]
+    listed = [
+        F.sort_array(F.collect_list(own)).alias(name)
+        for own, name in zip(ZONE_LOADS, ("old_labels", "new_labels"), strict=True)
+    ]
+    return loads[0].unionByName(loads[1]).groupBy("LocationID").agg(*listed).where("old_labels <> new_labels")
+
+
+ZONE_LABEL_CHANGES_SQL = """
+WITH labels AS (
+    SELECT LocationID, false AS later, concat(Borough, '/', Zone) AS label FROM taxi_zones
+    UNION ALL
+    SELECT LocationID, true, concat(Borough, '/', Zone) FROM taxi_zones_next
+), listed AS (
+    SELECT LocationID,
+           coalesce(list(label ORDER BY label) FILTER (NOT later), []) AS old_labels,
+           coalesce(list(label ORDER BY label) FILTER (later), []) AS new_labels
+    FROM labels GROUP BY LocationID
+)
+SELECT * FROM listed WHERE old_labels <> new_labels
+"""
