@@ -13,7 +13,7 @@ from tidewater.llm import pii, queries
 from tidewater.llm.components import components
 from tidewater.llm.exact_dedup import RadixTrie, find_copies
 from tidewater.llm.html_text import extract_text, page_blocks
-from tidewater.llm.line_dedup import drop_repeated_lines
+from tidewater.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.ngram_join import join_similar
@@ -109,6 +109,25 @@ def test_lines_stay_once(documents):
     assert found[1].component_id == "x" and found[11].n_dropped == 1
 
 
+@pytest.mark.parametrize("block_lines", [2, 4096])
+def test_similar_lines_meet_beside_an_unlike_leader(spark, block_lines):
+    # Made-up lines: each pair is 87 % alike, and at most 75 % with every other line.
+    random = np.random.default_rng(5)
+    letters = list("abcdefghijklmnopqrstuvwxyz ")
+    common = "".join(random.choice(letters, 300))
+    rows = []
+    for pair in range(60):
+        own = common + "".join(random.choice(letters, 50))
+        rows += [(2 * pair, own), (2 * pair + 1, own + "".join(random.choice(letters, 50)))]
+    sets = [{text[at : at + 9] for at in range(len(text) - 8)} for _, text in rows]
+    alike = {
+        (i, j) for i in range(120) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+    }
+    assert alike == {(n + 1, n) for n in range(0, 120, 2)}
+    gone = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), block_lines=block_lines)
+    assert sorted(row.doc_id for row in gone.collect()) == list(range(1, 120, 2))
+
+
 def test_repeats_agree_with_brute_force(documents):
     found, first = by_id(drop_repeats(documents)), {}
     for number, text in TEXTS.items():

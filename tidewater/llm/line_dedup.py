@@ -1,23 +1,34 @@
 """Repeated and near-repeated lines across documents.
 
-Lines are compared by their sets of character shingles. MinHash bands propose pairs of
-distinct lines, the pairs are confirmed on the lines' full sets, and a distributed
-union-find joins the links. One line of each component stays.
+Lines are compared by their sets of character shingles. MinHash bands deal distinct lines
+into buckets. Each line is first paired with the leader of its buckets; buckets whose other
+lines do not form one component then are searched for pairs between components, large
+ones in blocks. Pairs are confirmed on the lines' full sets, and a distributed union-find
+joins the links. One line of each component stays.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.shingles import distinct_sets, minhash_bands, mix, reduce_runs, sequence_hashes
+from tidewater.llm.shingles import bitmaps, distinct_sets, minhash_bands, mix, reduce_runs, sequence_hashes
+from tidewater.llm.signature_tree import SignatureTree, leaves, possible, similar_pairs
 from tidewater.llm.staging import stored, text_slices
 
 #: Bands of minima; two lines at 80 % similarity miss all with probability 0.3 %.
 BANDS, ROWS = 8, 3
+#: Bits of a line's signature, members of a bucket searched at once, and those compared without a tree.
+SIGNATURE_BITS = 512
+BLOCK_LINES = 4096
+FEW_LINES = 32
+#: Columns of a pair of lines.
+ENDS = ["left_doc", "left_no", "right_doc", "right_no"]
 
 
 def _codes(text: str) -> np.ndarray:
@@ -79,25 +90,148 @@ def _pick_lines(frames):
         yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line"])
 
 
-def _confirm(chars: int, percent: int):
-    def sets(lines: pd.Series) -> list[np.ndarray]:
-        codes, offsets = _line_offsets(_codes("\n".join(lines)))
-        return distinct_sets(*sequence_hashes(codes, offsets, chars))
+def _sets(lines: pd.Series, chars: int) -> list[np.ndarray]:
+    """Each line's distinct shingles."""
+    codes, offsets = _line_offsets(_codes("\n".join(lines)))
+    return distinct_sets(*sequence_hashes(codes, offsets, chars))
+
+
+def _sign(chars: int):
+    """Number of shingles and signature of each line."""
+
+    def run(frames):
+        for frame in text_slices(frames, "line", 500_000):
+            sets = _sets(frame["line"], chars)
+            yield frame[["doc_id", "line_no"]].assign(
+                n_shingles=list(map(len, sets)), signature=[row.tobytes() for row in bitmaps(sets, SIGNATURE_BITS)]
+            )
+
+    return run
+
+
+def _bucket_pairs(percent: int):
+    """Pairs between components that may be similar; rows come sorted by bucket and pair of blocks."""
+
+    def places(frame: pd.DataFrame, starts: np.ndarray):
+        """Places in the frame of the pairs inside each bucket; ``starts`` ends with the frame's length."""
+        signatures = np.frombuffer(b"".join(frame["signature"]), dtype=np.uint64).reshape(len(frame), -1)
+        sizes = frame["n_shingles"].to_numpy(dtype=np.int64)
+        groups = frame.groupby(["own_doc", "own_no"]).ngroup().to_numpy()
+        members = np.diff(starts)
+        ends = np.repeat(starts[1:], members)
+        nodes = leaves(sizes, signatures, groups)
+        low = (frame["block"] == frame["low"]).to_numpy()
+        one_block = (frame["low"] == frame["high"]).to_numpy()
+        # In small buckets, every line meets the next one, then the one after it, and so on.
+        at = np.flatnonzero((np.repeat(members, members) <= FEW_LINES) & one_block)
+        for step in range(1, FEW_LINES):
+            at = at[at + step < ends[at]]
+            keep = possible(nodes, nodes, at, at + step, percent)
+            yield at[keep], at[keep] + step
+        for start, end in zip(starts[:-1], starts[1:], strict=True):
+            if one_block[start] and end - start <= FEW_LINES:
+                continue
+            own = np.arange(start, end)
+            sides = [own] if one_block[start] else [own[low[own]], own[~low[own]]]
+            if all(map(len, sides)):
+                trees = [SignatureTree(sizes[side], signatures[side], groups[side]) for side in sides]
+                for i, j in similar_pairs(trees[0], trees[-1], percent):
+                    yield sides[0][i], sides[-1][j]
 
+    def run(frames):
+        rest = None
+        for frame in chain(frames, [None]):
+            last = frame is None
+            frame = pd.concat([part for part in (rest, frame) if part is not None], ignore_index=True) if not last else rest
+            if frame is None or not len(frame):
+                continue
+            key = frame[["key", "low", "high"]].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(axis=1)]))
+            # The last bucket may go on in the next batch.
+            rest = None if last else frame.iloc[starts[-1] :]
+            starts = np.append(starts, len(frame)) if last else starts
+            lines = frame[["doc_id", "line_no"]].to_numpy()
+            for i, j in places(frame.iloc[: starts[-1]], starts) if len(starts) > 1 else ():
+                swap = (lines[i, 0] < lines[j, 0]) | ((lines[i, 0] == lines[j, 0]) & (lines[i, 1] < lines[j, 1]))
+                i, j = np.where(swap, j, i), np.where(swap, i, j)
+                yield pd.DataFrame(np.hstack([lines[i], lines[j]]), columns=ENDS)
+
+    return run
+
+
+def _between_components(
+    others: DataFrame, picked: DataFrame, labels: DataFrame, chars: int, percent: int, block_lines: int
+) -> DataFrame:
+    """Candidate pairs in buckets whose lines, the leader aside, do not form one component yet."""
+    own = labels.select("node.*", F.col("component.doc_id").alias("own_doc"), F.col("component.line_no").alias("own_no"))
+    labelled = stored(
+        others.join(own, ["doc_id", "line_no"], "left")
+        .withColumn("own_no", F.coalesce("own_no", "line_no"))
+        .withColumn("own_doc", F.coalesce("own_doc", "doc_id")),
+        "labelled",
+    )
+    mixed = (
+        labelled.groupBy("key")
+        .agg(
+            F.count("*").alias("size"),
+            *(f(name).alias(f"{f.__name__}_{name}") for f in (F.min, F.max) for name in ("own_doc", "own_no")),
+        )
+        .where("min_own_doc < max_own_doc or min_own_no < max_own_no")
+        .select("key", F.ceil(F.col("size") / block_lines).cast("int").alias("blocks"))
+    )
+    unsearched = stored(labelled.join(mixed, "key"), "mixed")
+    signed = picked.join(unsearched.select("doc_id", "line_no").distinct(), ["doc_id", "line_no"]).mapInPandas(
+        _sign(chars), "doc_id long, line_no long, n_shingles long, signature binary"
+    )
+    # A bucket of several blocks is searched once for each pair of blocks.
+    dealt = (
+        unsearched.join(signed, ["doc_id", "line_no"])
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", "line_no"), "blocks").cast("int"))
+        .withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "mate"))
+        .withColumn("high", F.greatest("block", "mate"))
+        .drop("blocks", "mate")
+    )
+    order = ["key", "low", "high"]
+    return (
+        dealt.repartition(*order)
+        .sortWithinPartitions(*order)
+        .mapInPandas(_bucket_pairs(percent), ", ".join(f"{name} long" for name in ENDS))
+        .distinct()
+    )
+
+
+def _confirm(chars: int, percent: int):
     def run(frames):
         for frame in text_slices(frames, "left_line", 500_000):
             keep = [
                 100 * common >= percent * (len(one) + len(other) - common)
-                for one, other in zip(sets(frame["left_line"]), sets(frame["right_line"]), strict=True)
+                for one, other in zip(_sets(frame["left_line"], chars), _sets(frame["right_line"], chars), strict=True)
                 for common in [len(np.intersect1d(one, other, assume_unique=True))]
             ]
-            yield frame.loc[keep, ["left_doc", "left_no", "right_doc", "right_no"]]
+            yield frame.loc[keep, ENDS]
 
     return run
 
 
+def _confirmed(pairs: DataFrame, picked: DataFrame, chars: int, percent: int) -> DataFrame:
+    """Links among candidate pairs, checked on whole lines."""
+    both = pairs.join(picked.toDF("left_doc", "left_no", "left_line"), ["left_doc", "left_no"]).join(
+        picked.toDF("right_doc", "right_no", "right_line"), ["right_doc", "right_no"]
+    )
+    return both.mapInPandas(_confirm(chars, percent), ", ".join(f"{name} long" for name in ENDS)).select(
+        F.struct(F.col("left_doc").alias("doc_id"), F.col("left_no").alias("line_no")).alias("left"),
+        F.struct(F.col("right_doc").alias("doc_id"), F.col("right_no").alias("line_no")).alias("right"),
+    )
+
+
 def repeated_lines(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", chars: int = 9, percent: int = 80
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    chars: int = 9,
+    percent: int = 80,
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """The lines that repeat an earlier one, exactly or nearly: ``doc_id`` and ``line_no``.
 
@@ -124,17 +258,15 @@ def repeated_lines(
         keyed.groupBy("key")
         .agg(F.count("*").alias("size"), F.min("doc_id").alias("right_doc"))
         .where("size > 1")
-        .drop("size")
     )
     members = stored(keyed.join(leaders, "key"), "buckets")
     heads = members.where("doc_id = right_doc").groupBy("key").agg(F.min("line_no").alias("right_no"))
-    pairs = (
+    others = (
         members.join(heads, "key")
         .where("doc_id > right_doc or line_no > right_no")
-        .select(F.col("doc_id").alias("left_doc"), F.col("line_no").alias("left_no"), "right_doc", "right_no")
-        .distinct()
+        .select("key", "size", "doc_id", "line_no", "right_doc", "right_no")
     )
-    pairs = stored(pairs, "pairs")
+    pairs = stored(others.select("doc_id", "line_no", "right_doc", "right_no").distinct().toDF(*ENDS), "pairs")
     wanted = (
         pairs.select(F.col("left_doc").alias("doc_id"), F.col("left_no").alias("line_no"))
         .union(pairs.select("right_doc", "right_no"))
@@ -145,15 +277,16 @@ def repeated_lines(
     picked = stored(
         texts.join(wanted, "doc_id").mapInPandas(_pick_lines, "doc_id long, line_no long, line string"), "picked"
     )
-    both = pairs.join(picked.toDF("left_doc", "left_no", "left_line"), ["left_doc", "left_no"]).join(
-        picked.toDF("right_doc", "right_no", "right_line"), ["right_doc", "right_no"]
-    )
-    ends = "left_doc long, left_no long, right_doc long, right_no long"
-    links = both.mapInPandas(_confirm(chars, percent), ends).select(
-        F.struct(F.col("left_doc").alias("doc_id"), F.col("left_no").alias("line_no")).alias("left"),
-        F.struct(F.col("right_doc").alias("doc_id"), F.col("right_no").alias("line_no")).alias("right"),
+    labels = components(_confirmed(pairs, picked, chars, percent))
+    # A bucket of two lines has no pair besides that with its leader.
+    crowded = others.where("size > 2").select("key", "doc_id", "line_no")
+    rest = _between_components(crowded, picked, labels, chars, percent, block_lines)
+    known = labels.select(F.col("node").alias("left"), F.col("component").alias("right"))
+    similar = (
+        components(known.unionByName(_confirmed(rest, picked, chars, percent)))
+        .where("node > component")
+        .select("node.*")
     )
-    similar = components(links).where("node > component").select("node.*")
     fuzzy = alone.join(similar, ["doc_id", "line_no"], "left_semi").select("a", "b").withColumn("gone", F.lit(True))
     return (
         described.select("doc_id", "line_no", "a", "b", "again")

@@ -11,20 +11,31 @@ FANOUT = 8
 STEP = 50_000
 
 
+def leaves(sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """One node per set. Sets of one group, if ``groups`` are given, are never paired."""
+    extra = sizes - np.bitwise_count(signatures).sum(axis=1, dtype=np.int64)
+    if groups is None:
+        return signatures, sizes, sizes, extra, np.zeros(len(sizes), np.int64), np.ones(len(sizes), np.int64)
+    return signatures, sizes, sizes, extra, groups, groups
+
+
 class SignatureTree:
     """Levels of nodes, leaves first; a node covers ``FANOUT`` neighbours of the level below.
 
-    A node holds the OR of its sets' bitmaps, the smallest and largest set size and the
-    most elements that a set has beyond its set bits.
+    A node holds the OR of its sets' bitmaps, the smallest and largest set size, the most
+    elements that a set has beyond its set bits, and the smallest and largest group. Large
+    groups lie together, so that most of their nodes hold nothing else.
     """
 
-    def __init__(self, sizes: np.ndarray, signatures: np.ndarray) -> None:
-        self.order = np.argsort(sizes, kind="stable")
-        sizes, signatures = sizes[self.order], signatures[self.order]
-        extra = sizes - np.bitwise_count(signatures).sum(axis=1, dtype=np.int64)
-        self.levels = [(signatures, sizes, sizes, extra)]
+    def __init__(self, sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray | None = None) -> None:
+        if groups is None:
+            self.order = np.argsort(sizes, kind="stable")
+        else:
+            self.order = np.lexsort((sizes, np.where(np.bincount(groups)[groups] > FANOUT, groups, -1)))
+            groups = groups[self.order]
+        self.levels = [leaves(sizes[self.order], signatures[self.order], groups)]
         while len(self.levels[-1][1]) > 1:
-            bits, low, high, more = self.levels[-1]
+            bits, low, high, more, first, last = self.levels[-1]
             at = np.arange(0, len(low), FANOUT)
             self.levels.append(
                 (
@@ -32,6 +43,8 @@ class SignatureTree:
                     np.minimum.reduceat(low, at),
                     np.maximum.reduceat(high, at),
                     np.maximum.reduceat(more, at),
+                    np.minimum.reduceat(first, at),
+                    np.maximum.reduceat(last, at),
                 )
             )
 
@@ -40,17 +53,20 @@ class SignatureTree:
         return self.levels[min(number, len(self.levels) - 1)]
 
 
-def _possible(one: tuple, other: tuple, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Whether some set below node ``i`` can reach the similarity with one below ``j``.
+def possible(one: tuple, other: tuple, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether some set below node ``i`` can reach the similarity with one of another group below ``j``.
 
     Common elements set common bits, so there are at most as many as common bits plus the
     elements that share a bit with others of their own set.
     """
-    (bits, low, high, more), (bits2, low2, high2, more2) = one, other
+    (bits, low, high, more, first, last), (bits2, low2, high2, more2, first2, last2) = one, other
+    apart = (first[i] < last[i]) | (first2[j] < last2[j]) | (first[i] != first2[j])
+    i, j = i[apart], j[apart]
     fits = (percent * low[i] <= 100 * high2[j]) & (percent * low2[j] <= 100 * high[i])
     common = np.bitwise_count(bits[i] & bits2[j]).sum(axis=1, dtype=np.int64)
     most = common + np.minimum(more[i], more2[j])
-    return fits & (most * (100 + percent) >= percent * (low[i] + low2[j]))
+    apart[apart] = fits & (most * (100 + percent) >= percent * (low[i] + low2[j]))
+    return apart
 
 
 def similar_pairs(
@@ -66,7 +82,7 @@ def similar_pairs(
     stack = [(top, start, start)]
     while stack:
         number, i, j = stack.pop()
-        keep = _possible(one.level(number), other.level(number), i, j, percent)
+        keep = possible(one.level(number), other.level(number), i, j, percent)
         i, j = i[keep], j[keep]
         if number == 0:
             if one is other:
