@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.line_dedup import drop_repeated_lines
-from tidewater.llm.mixing import mix_sources
+from tidewater.llm.mixing import BLOCK_ROWS, mix_sources
 from tidewater.llm.ngram_join import join_similar
 from tidewater.llm.pieces import encode_texts
 from tidewater.llm.queries import piece_model_path
@@ -40,8 +40,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that holds the sources by their target weights."""
-    return mix_sources(docs).select(*docs.columns)
+    """All documents, with their place in an order that holds the sources by their target weights.
+
+    Rows read back from files come in any order, so column ``mix_position`` keeps it: sorted
+    by it, every prefix follows the weights. The numbers are distinct but have gaps.
+    """
+    kept = [name for name in docs.columns if name.lower() != "mix_position"]
+    position = F.col("mix_slot") * BLOCK_ROWS + F.col("mix_place")
+    return mix_sources(docs.select(*kept)).select(*kept, position.alias("mix_position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
+    """Apply all stages to the stored documents; ``mix_position`` gives the order to read them in."""
     docs = read_parquet_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -20,6 +20,7 @@ from tidewater.llm.ngram_join import join_similar
 from tidewater.llm.pieces import MARK, PieceCodec, encode_texts
 from tidewater.llm.repeats import LENGTH, drop_repeats
 from tidewater.llm.signature_tree import SignatureTree, similar_pairs
+from tidewater.llm.staging import stored
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 
 PASSAGE = " ".join(f"word{n}" for n in range(40))
@@ -244,9 +245,21 @@ def test_operators_take_empty_tables(empty, spark):
     assert all(result.count() == 0 for result in results)
 
 
+def test_stored_mix_keeps_its_order(spark):
+    # Square roots of 2304 and 256 give shares of three quarters and one quarter.
+    rows = [(n, f"text {n}", "few" if n < 256 else "many") for n in range(2560)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    result = corpus_pipeline.encode(spark, stored(mixed.repartition(5), "mixed"), "")
+    order = [row.source for row in result.orderBy("mix_position").select("source").collect()]
+    assert len(order) == 2560 and result.select("mix_position").distinct().count() == 2560
+    for end in range(64, 900, 64):
+        assert abs(order[:end].count("few") - end / 4) <= 64
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     documents = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     result = corpus_pipeline.run(spark, folder)
     assert result.columns[: len(documents.columns)] == documents.columns
     assert 0.7 * documents.count() < result.count() < documents.count()
+    assert result.select("mix_position").distinct().count() == result.count()
