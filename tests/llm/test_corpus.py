@@ -217,6 +217,15 @@ def test_page_text_leaves_out_what_is_not_the_article(spark):
     assert found[9].text == "" and found[10].text == "T & x\n\nab c d e\n\nend <" and found[9].host == "x"
 
 
+def test_text_on_two_pages_of_a_large_host_is_left_out(spark):
+    # Made-up pages: every two neighbours share a note that no other page has.
+    page = "<div>Note {0}a {0}b {0}c {0}d {0}e {0}f {0}g</div><p>Story {1}a {1}b {1}c {1}d {1}e {1}f</p>"
+    rows = [(n, f"http://h.test/{n}", page.format(f"n{n // 2}", f"s{n}")) for n in range(2400)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 2400
+    assert all(row.text == "Story " + " ".join(f"s{row.page_id}{c}" for c in "abcdef") for row in found)
+
+
 def test_neighbours_agree_with_brute_force(spark):
     vectors = np.random.default_rng(3).normal(size=(400, 8)).round(3)
     vectors[50:60] = vectors[0]
