@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tidewater.llm.pieces import encode_texts
 from tidewater.llm.pii import KINDS, find_personal_data
 from tidewater.llm.repeats import drop_repeats
 from tidewater.llm.toxicity import score_toxicity
+from tidewater.llm.turn_repair import conversation_digests, repair_conversations
 from tidewater.sources.tables import read_parquet_table
 
 
@@ -98,3 +100,18 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document repeats 50 bytes or more of smaller ones, and a digest of the rest."""
     return drop_repeats(read_parquet_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For every row of ``conversations``, its faults, cheapest repair and a digest of the repaired turns.
+
+    Conversations without any turn left have no faults and need no repair.
+    """
+    reports, repaired = repair_conversations(turns)
+    found = conversations.select("conv_id").distinct().join(reports, "conv_id", "left")
+    return (
+        found.join(conversation_digests(repaired), "conv_id", "left")
+        .withColumnRenamed("sha256", "repaired_sha256")
+        .fillna(0)
+        .fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+    )
