@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.exact_dedup import find_copies
+from tidewater.llm.hard_negatives import mine_negatives
 from tidewater.llm.html_text import extract_text
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.mixing import mix_sources
@@ -115,3 +116,8 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
         .fillna(0)
         .fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
     )
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding."""
+    return mine_negatives(embeddings, F.col("vec_id") % 100 == 0)
