@@ -12,6 +12,7 @@ from tidewater.llm.exact_dedup import find_copies
 from tidewater.llm.hard_negatives import mine_negatives
 from tidewater.llm.html_text import extract_text
 from tidewater.llm.line_dedup import drop_repeated_lines
+from tidewater.llm.lm_scores import score_texts
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.ngram_join import join_similar
@@ -121,3 +122,10 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
 def hard_negatives(embeddings: DataFrame) -> DataFrame:
     """Hard negatives for every hundredth embedding."""
     return mine_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, its log-probability by a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(read_parquet_table(spark, sf_dir, "documents").select("doc_id", "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
