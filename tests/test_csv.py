@@ -40,7 +40,7 @@ def test_records_quotes_padding_quarantine_and_blank_lines(spark, tmp_dir):
     ]
     assert {r.file_name for r in kept.collect()} == {"landing/f1.csv"}
     assert [(r.file_name, r.line_no, r.line, r.reason) for r in bad.collect()] == [
-        ("landing/f1.csv", 7, "5,6,7,8", "too_many_fields")
+        ("landing/f1.csv", 7, "5,6,7,8", "too_long")
     ]
 
 

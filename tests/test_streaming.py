@@ -67,9 +67,9 @@ def test_incremental_load_with_restart_equals_one_shot_load(spark, tmp_dir):
     assert sum(r.rows for r in audit) == len(expected) == 5
     quarantined = {(r.line_no, r.reason, r.column_name, r.value, r.line) for r in spark.read.parquet(out["quarantine"]).collect()}
     assert quarantined == {
-        (2, "invalid_timestamp", "tpep_pickup_datetime", "2021-02-30 08:15:00", FILES[names[1]][1]),
-        (3, "too_many_fields", None, None, FILES[names[1]][2]),
-        (2, "invalid_value", "VendorID", "x", FILES[names[2]][1]),
+        (2, "bad_time", "tpep_pickup_datetime", "2021-02-30 08:15:00", FILES[names[1]][1]),
+        (3, "too_long", None, None, FILES[names[1]][2]),
+        (2, "bad_value", "VendorID", "x", FILES[names[2]][1]),
     }
 
 

@@ -58,9 +58,10 @@ def trip_records(
     markers: Sequence[str] = NULL_MARKERS,
     names: Sequence[str] | None = None,
     scratch: Scratch | None = None,
+    across_lines: bool = False,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """``(records, overlong, names)``: trip lines as STRING columns with markers nulled."""
-    kept, overlong, found = read_csv_records(spark, root, pattern, names, scratch)
+    kept, overlong, found = read_csv_records(spark, root, pattern, names, scratch, across_lines)
     return null_markers_to_null(kept, found, markers), overlong, found
 
 
@@ -88,7 +89,7 @@ def bad_values(text: DataFrame, types: dict[str, str]) -> DataFrame:
     bad = F.lit(False)
     for t in sorted(set(checked.values())):
         bad = bad | ((F.col("__type") == t) & cast_text(value, t).isNull())
-    reason = F.when(F.col("__type") == "TIMESTAMP_NTZ", "invalid_timestamp").otherwise("invalid_value")
+    reason = F.when(F.col("__type") == "TIMESTAMP_NTZ", "bad_time").otherwise("bad_value")
     return (
         long_form.where(value.isNotNull())
         .withColumn("__type", type_of)
@@ -202,6 +203,29 @@ def load_trip_csv_to_jdbc(
     return read_jdbc_table(spark, url, table, properties, "index", num_partitions)
 
 
+def report_quarantine(
+    spark: SparkSession,
+    root: str,
+    report_path: str,
+    types: dict[str, str] | None = None,
+    pattern: str = TRIP_PATTERN,
+) -> DataFrame:
+    """Write down everything that a load of the trip files under ``root`` would quarantine.
+
+    One row per record with too many fields (``too_long``) or a quote that never closes
+    (``unclosed_quote``), and per value that is no valid time (``bad_time``) or does not fit its
+    column's type (``bad_value``), with file, first line and the record's whole text. Records may
+    span lines. ``types`` are those of the load, the trip layout's by default.
+    """
+    scratch = Scratch(spark)
+    records, rejected, _ = trip_records(spark, root, pattern, scratch=scratch, across_lines=True)
+    found = rejected.unionByName(bad_values(records, types or TRIP_CSV_TYPES))
+    columns = ["file_name", "line_no", "reason", "column_name", "value", "line"]
+    found.select(*columns).write.mode("errorifexists").parquet(report_path)
+    scratch.clear()
+    return spark.read.parquet(report_path)
+
+
 def load_zone_csv(
     spark: SparkSession, path: str, table: str, markers: Sequence[str] = NULL_MARKERS
 ) -> DataFrame:

@@ -7,129 +7,71 @@ its header, whose field count is the file's width. Every later record that is bl
 has fewer or more fields than the width, or is still inside quotes at the end of the file
 is reported once, at its first line.
 
-Everything is computed without gathering a file in one task:
-
-* quote parity before each line is a running count of ``"`` characters; it is computed
-  per block of lines (a file split into blocks of ``block_lines``), with the totals of
-  the earlier blocks of the file added from a small per-block table;
-* a line's commas outside quotes are counted from the line alone, given the parity it
-  starts with, so a record's field count is a sum over its lines, an aggregation rather
-  than a concatenation of its text.
+No file is gathered in one task: ``sources.quotes`` finds each line's record from counts of
+quotes. A line's commas outside quotes are counted for both cases, that it starts outside and
+inside them, so a record's field count is a sum over its lines. The text itself is read once
+and never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import workspace
 from tidewater.operators.joins import lookup_join
+from tidewater.sources.quotes import FILE, PIECE, PLACE, count_char, locate_records, odd_quotes
 from tidewater.sources.tables import read_parquet_table
 
 BLOCK_LINES = 65_536
 
 
-def _count(text, char: str):
-    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
-
+def _commas(text: Column) -> Column:
+    """Commas outside quotes; a quote that stays open reaches to the end."""
+    return count_char(F.regexp_replace(text, r'"[^"]*+(?:"|\z)', ""), ",")
 
-def _prefix_per_file(per_block: DataFrame, value: str, out: str, agg) -> DataFrame:
-    """Exclusive running ``agg`` of ``value`` over a file's earlier blocks."""
-    w = (
-        Window.partitionBy("__file")
-        .orderBy("__block")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return per_block.withColumn(out, agg(value).over(w)).drop(value)
 
-
-def record_problems(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def record_problems(lines: DataFrame, block_lines: int = BLOCK_LINES, scratch: workspace.Scratch | None = None) -> DataFrame:
     """One row per malformed record: file_name, line_no, problem, n_fields."""
-    base = lines.select(
-        F.col("file_name").alias("__file"),
-        F.col("line_no"),
-        F.col("line"),
-        F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("__block"),
-    ).withColumn("__q", _count(F.col("line"), '"'))
-
-    per_block = base.groupBy("__file", "__block").agg(F.sum("__q").alias("__bq"))
-    carry_q = _prefix_per_file(per_block, "__bq", "__q_before", F.sum).select(
-        F.col("__file").alias("__cf"), F.col("__block").alias("__cb"), "__q_before"
-    )
-    in_block = Window.partitionBy("__file", "__block").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    parity = (
-        lookup_join(base, carry_q, ["__file", "__block"], ["__cf", "__cb"], "left")
-        .drop("__cf", "__cb")
-        .withColumn(
-            "__open",
-            (
-                (F.coalesce(F.col("__q_before"), F.lit(0)) + F.coalesce(F.sum("__q").over(before), F.lit(0)))
-                % 2
-            )
-            == 1,
-        )
-    )
-    text = F.when(F.col("__open"), F.concat(F.lit('"'), F.col("line"))).otherwise(F.col("line"))
-    outside = F.regexp_replace(F.regexp_replace(text, r'"[^"]*"', ""), r'"[^"]*$', "")
-    lined = parity.select(
-        "__file",
-        "__block",
-        "line_no",
-        (F.length("line") == 0).alias("__empty"),
-        _count(outside, ",").alias("__commas"),
-        F.when(~F.col("__open"), F.col("line_no")).alias("__start_here"),
-        "__q",
-    )
-
-    starts = lined.groupBy("__file", "__block").agg(F.max("__start_here").alias("__bs"))
-    carry_start = _prefix_per_file(starts, "__bs", "__start_before", F.max).select(
-        F.col("__file").alias("__cf"), F.col("__block").alias("__cb"), "__start_before"
+    line = F.col("line")
+    counts = lines.select(
+        F.col("file_name").alias(FILE),
+        F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias(PIECE),
+        F.col("line_no").alias(PLACE),
+        odd_quotes(line).alias("__odd"),
+        _commas(line).alias("__commas_0"),
+        _commas(F.concat(F.lit('"'), line)).alias("__commas_1"),
+        (line == "").alias("__empty"),
     )
-    with_start = (
-        lookup_join(lined, carry_start, ["__file", "__block"], ["__cf", "__cb"], "left")
-        .drop("__cf", "__cb")
-        .withColumn(
-            "__record",
-            F.coalesce(F.max("__start_here").over(upto), F.col("__start_before")),
-        )
+    located = locate_records(counts, scratch or workspace.Scratch(lines.sparkSession)).withColumn(
+        "__commas", F.when(F.col("__open") == 0, F.col("__commas_0")).otherwise(F.col("__commas_1"))
     )
-    records = with_start.groupBy("__file", "__record").agg(
-        F.sum("__commas").alias("__commas"),
-        F.count(F.lit(1)).alias("__lines"),
-        F.max(F.col("__empty") & (F.col("line_no") == F.col("__record"))).alias("__blank"),
-        F.max("line_no").alias("__last"),
+    # A line that starts a record and leaves no quote open is a record; only others are put together.
+    alone = (F.col("__record") == F.col(PLACE)) & (F.col("__odd") == 0)
+    single = located.where(alone).select(
+        FILE,
+        "__record",
+        F.lit(False).alias("__unclosed"),
+        F.when(~F.col("__empty"), F.col("__commas") + 1).otherwise(0).cast("int").alias("n_fields"),
     )
-    per_file = base.groupBy("__file").agg(
-        (F.sum("__q") % 2 == 1).alias("__open_at_end"), F.max("line_no").alias("__file_last")
+    several = located.where(~alone).groupBy(FILE, "__record").agg(
+        (F.sum("__odd") % 2 == 1).alias("__unclosed"), (F.sum("__commas") + 1).cast("int").alias("n_fields")
     )
-    n_fields = F.when(
-        F.col("__blank") & (F.col("__lines") == 1), F.lit(0)
-    ).otherwise(F.col("__commas") + 1).cast("int")
-    shaped = records.withColumn("n_fields", n_fields)
-    widths = shaped.where(F.col("__record") == 1).select(
-        F.col("__file").alias("__wf"), F.col("n_fields").alias("__width")
+    records = single.unionByName(several)
+    widths = records.where(F.col("__record") == 1).select(
+        F.col(FILE).alias("__of_file"), F.col("n_fields").alias("__width")
     )
-    files = per_file.select(F.col("__file").alias("__ff"), "__open_at_end", "__file_last")
-    judged = lookup_join(shaped.where(F.col("__record") > 1), widths, ["__file"], ["__wf"], "left")
-    judged = lookup_join(judged, files, ["__file"], ["__ff"], "left")
     problem = (
-        F.when(F.col("__blank") & (F.col("__lines") == 1), "blank")
-        .when(F.col("__open_at_end") & (F.col("__last") == F.col("__file_last")), "unclosed_quote")
+        F.when(F.col("n_fields") == 0, "blank")
+        .when(F.col("__unclosed"), "unclosed_quote")
         .when(F.col("n_fields") < F.col("__width"), "short")
         .when(F.col("n_fields") > F.col("__width"), "long")
     )
     return (
-        judged.withColumn("problem", problem)
-        .where(F.col("problem").isNotNull())
-        .select(
-            F.col("__file").alias("file_name"),
-            F.col("__record").cast("bigint").alias("line_no"),
-            "problem",
-            "n_fields",
-        )
+        lookup_join(records.where(F.col("__record") > 1), widths, [FILE], ["__of_file"], "left")
+        .withColumn("problem", problem)
+        .where("problem is not null")
+        .select(F.col(FILE).alias("file_name"), F.col("__record").alias("line_no"), "problem", "n_fields")
     )
 
 
@@ -142,5 +84,7 @@ def csv_line_validation(
     """
     lines = read_parquet_table(spark, data_dir, "csv_lines")
     report_path = report_path or workspace.fresh_dir(spark, "csv-line-report")
-    record_problems(lines).write.mode("errorifexists").parquet(report_path)
+    scratch = workspace.Scratch(spark)
+    record_problems(lines, scratch=scratch).write.mode("errorifexists").parquet(report_path)
+    scratch.clear()
     return spark.read.parquet(report_path)

@@ -10,8 +10,9 @@ from, and the parsed records likewise. Line numbers, the header check and the or
 loaded rows are all derived from those stored values, so they do not depend on how many cores
 a later pass has. No shuffle touches the lines.
 
-Files whose quoted fields may span lines (the zone lookup) are read with Spark's own CSV
-reader in ``multiLine`` mode, which reads each such file in one task.
+Records of trip files may span lines where a quoted field holds a line break; see
+``records_across_lines``. The small zone lookup is read with Spark's own CSV reader in
+``multiLine`` mode, which reads each such file in one task.
 """
 
 from __future__ import annotations
@@ -22,21 +23,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import fits_broadcast, lookup_join
 from tidewater.operators.ordinal import ordinal_of_stored, split_shifts
+from tidewater.sources.quotes import FILE, PIECE, PLACE, locate_records, odd_quotes
 from tidewater.workspace import Scratch
 
 # One CSV field after its leading comma: a complete quoted field followed by a comma or the
 # end, else unquoted text up to the next comma. Lines get a comma prepended, so every field
 # match consumes at least that comma and an empty first field is not skipped.
 # Possessive runs keep a long quoted field from exhausting the matcher's stack.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
-_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+# One field of a record whose quotes are balanced: text up to the next comma outside quotes.
+RECORD_FIELD_PATTERN = r',([^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 # The text split a line came from, and the stored piece of it that a record was parsed in.
 TEXT_SPLIT = ["__path", "__block"]
 RECORD_SPLIT = [*TEXT_SPLIT, "__stored_path", "__stored_block"]
 # Text lines end at line feeds; a carriage return before one belongs to the line break.
 LINE_OPTIONS = {"lineSep": "\n"}
+# Most characters of records spanning lines that are sent to every task.
+MAX_BROADCAST_CHARS = 64_000_000
 
 
 class HeaderMismatch(ValueError):
@@ -52,6 +59,8 @@ def _path_part(uri: str) -> str:
 def _relative_name(path: Column, root: str) -> Column:
     """The file's path below ``root``, e.g. ``landing/yellow_tripdata_2021-01_p000.csv``."""
     tail = _path_part(root).rstrip("/") + "/"
+    # Scans report paths percent-encoded, but for plus signs.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     # The root comes first in the path; folders below it may have the same name.
     start = F.locate(tail, path)
     return F.when(start > 0, F.substring(path, start + len(tail), F.length(path))).otherwise(path)
@@ -69,14 +78,14 @@ def tag_text(raw: DataFrame) -> DataFrame:
     )
 
 
-def store_lines(tagged: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store tagged lines, still in scan order, with their position and field count."""
-    return scratch.store(
-        tagged.withColumn("__n_fields", F.size(split_fields(F.col("line")))).withColumn(
-            "__pos", F.monotonically_increasing_id()
-        ),
-        "csv-lines",
-    )
+def store_lines(tagged: DataFrame, scratch: Scratch, pattern: str = FIELD_PATTERN) -> DataFrame:
+    """Store tagged lines, still in scan order, with their position, field count and quote parity."""
+    counts = {
+        "__n_fields": F.size(split_fields(F.col("line"), pattern)),
+        "__odd": odd_quotes(F.col("line")),
+        "__pos": F.monotonically_increasing_id(),
+    }
+    return scratch.store(tagged.withColumns(counts), "csv-lines")
 
 
 def number_lines(stored: DataFrame, root: str, rows: DataFrame | None = None) -> DataFrame:
@@ -103,9 +112,9 @@ def read_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     return number_lines(stored, root).select("file_name", "line_no", "line")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, pattern: str = FIELD_PATTERN) -> Column:
     """The raw (still quoted) fields of a line; an empty line has none."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1)
     return F.when(line == "", F.array().cast("array<string>")).otherwise(fields)
 
 
@@ -140,40 +149,118 @@ def header_names(stored: DataFrame) -> list[str]:
     return names
 
 
-def records_of_lines(
-    stored: DataFrame, root: str, scratch: Scratch, names: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """``(kept, quarantined, names)`` from stored lines; see :func:`read_csv_records`."""
+def _checked_header(stored: DataFrame, names: Sequence[str] | None) -> list[str]:
     found = header_names(stored)
     if names is not None and list(names) != found:
         raise HeaderMismatch(f"header {found} differs from the fixed columns {list(names)}")
-    values = [unquote(F.get(F.col("__fields"), i)).alias(n) for i, n in enumerate(found)]
-    parsed = (
-        stored.where((F.col("line") != "") & (F.col("__n_fields") <= len(found)))
-        .select(
-            "line",
-            *TEXT_SPLIT,
-            "__pos",
-            F.col("_metadata.file_path").alias("__stored_path"),
-            F.col("_metadata.file_block_start").alias("__stored_block"),
-            F.monotonically_increasing_id().alias("__record"),
-            split_fields(F.col("line")).alias("__fields"),
-        )
-        .select("*", *values)
-        .drop("__fields")
+    return found
+
+
+def _in_stored_order(stored: DataFrame) -> DataFrame:
+    """Stored lines with the piece of the store they lie in, to read them in order again."""
+    return stored.select(
+        "*",
+        F.col("_metadata.file_path").alias("__stored_path"),
+        F.col("_metadata.file_block_start").alias("__stored_block"),
     )
-    # A file's header is the first record of its first split: without it, the positions of
-    # the other records still follow each other.
-    kept = number_lines(stored, root, scratch.store(parsed, "csv-records")).where("line_no > 1")
-    overlong = number_lines(stored, root, stored.where(F.col("__n_fields") > len(found))).select(
+
+
+def _store_records(rows: DataFrame, names: Sequence[str], scratch: Scratch, pattern: str) -> DataFrame:
+    """Parse the non-blank records that fit the header; store them in the order they come in."""
+    values = [unquote(F.get(F.col("__fields"), i)).alias(n) for i, n in enumerate(names)]
+    parsed = rows.where((F.col("line") != "") & (F.col("__n_fields") <= len(names))).select(
+        "line",
+        *RECORD_SPLIT,
+        "__pos",
+        F.monotonically_increasing_id().alias("__record"),
+        split_fields(F.col("line"), pattern).alias("__fields"),
+    )
+    return scratch.store(parsed.select("*", *values).drop("__fields"), "csv-records")
+
+
+def _quarantined(numbered: DataFrame, reason: str) -> DataFrame:
+    nothing = F.lit(None).cast("string")
+    return numbered.select(
         "file_name",
         "line_no",
         "line",
-        F.lit("too_many_fields").alias("reason"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.lit(None).cast("string").alias("value"),
+        F.lit(reason).alias("reason"),
+        nothing.alias("column_name"),
+        nothing.alias("value"),
     )
-    return kept, overlong, found
+
+
+def records_of_lines(
+    stored: DataFrame, root: str, scratch: Scratch, names: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``(kept, quarantined, names)`` from stored lines; see :func:`read_csv_records`."""
+    found = _checked_header(stored, names)
+    parsed = _store_records(_in_stored_order(stored), found, scratch, FIELD_PATTERN)
+    # A file's header is the first record of its first split: without it, the positions of
+    # the other records still follow each other.
+    kept = number_lines(stored, root, parsed).where("line_no > 1")
+    overlong = number_lines(stored, root, stored.where(F.col("__n_fields") > len(found)))
+    return kept, _quarantined(overlong, "too_long"), found
+
+
+def records_across_lines(
+    stored: DataFrame, root: str, scratch: Scratch, names: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """As :func:`records_of_lines`, for files whose quoted fields may hold line breaks.
+
+    ``stored`` comes from :func:`store_lines` with ``RECORD_FIELD_PATTERN``. ``line`` is a record's
+    whole text with line feeds, ``line_no`` its first line. A record whose quote is still open at
+    the end of its file is quarantined as ``unclosed_quote``. The header stands on one line.
+
+    Only lines of records that span several are brought together; all others stay where they are.
+    """
+    found = _checked_header(stored, names)
+    counts = stored.select(
+        F.col("__path").alias(FILE), F.col("__block").alias(PIECE), F.col("__pos").alias(PLACE), "__odd"
+    )
+    located = locate_records(counts, scratch).where(f"__record <> {PLACE} or __odd = 1")
+    parts = scratch.store(located.select(F.col(PLACE).alias("__part"), "__record"), "record-parts")
+    joined = (
+        lookup_join(stored, parts, ["__pos"], ["__part"])
+        .groupBy("__path", F.col("__record").alias("__pos"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("__block", "__pos", "line"))).alias("lines"),
+            (F.sum("__odd") % 2 == 1).alias("unclosed"),
+        )
+        .select("__path", "lines.__block", "__pos", "unclosed", F.array_join("lines.line", "\n").alias("line"))
+        .withColumn("__block", F.get("__block", F.lit(0)))
+    )
+    joined = scratch.store(joined, "joined-records")
+    whole = joined.where("not unclosed").select(
+        F.col("__pos").alias("__first"),
+        F.col("line").alias("__text"),
+        F.size(split_fields(F.col("line"), RECORD_FIELD_PATTERN)).alias("__text_fields"),
+    )
+    # Each of these lines gives way: the first one to its record's text, the others to nothing.
+    changes = scratch.store(parts.join(whole, F.col("__part") == F.col("__first"), "left"), "changed-lines")
+    size = changes.agg(F.sum(F.length("__text"))).first()[0] or 0
+    lines, own = _in_stored_order(stored), F.col("__pos") == F.col("__part")
+    if size <= MAX_BROADCAST_CHARS and fits_broadcast(changes):
+        lines = lines.join(F.broadcast(changes), own, "left")
+    else:
+        # A shuffled join loses the order of the lines; sorted partitions bring it back.
+        lines = lines.join(changes, own, "left").orderBy(*TEXT_SPLIT, "__pos")
+        lines = lines.withColumns(
+            {"__stored_path": F.lit(""), "__stored_block": F.spark_partition_id().cast("bigint")}
+        )
+    alone = F.col("__part").isNull()
+    records = lines.withColumns(
+        {
+            "line": F.when(alone, F.col("line")).otherwise(F.col("__text")),
+            "__n_fields": F.when(alone, F.col("__n_fields")).otherwise(F.col("__text_fields")),
+        }
+    ).where("line is not null")
+    parsed = _store_records(records, found, scratch, RECORD_FIELD_PATTERN)
+    kept = number_lines(stored, root, parsed).where("line_no > 1")
+    overlong = number_lines(stored, root, records.where(F.col("__n_fields") > len(found)))
+    unclosed = number_lines(stored, root, joined.where("unclosed"))
+    quarantined = _quarantined(overlong, "too_long").unionByName(_quarantined(unclosed, "unclosed_quote"))
+    return kept, quarantined, found
 
 
 def index_records(records: DataFrame, start: int = 0) -> DataFrame:
@@ -188,6 +275,7 @@ def read_csv_records(
     pattern: str = "*.csv",
     names: Sequence[str] | None = None,
     scratch: Scratch | None = None,
+    across_lines: bool = False,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Read CSV files with a header into STRING columns, with provenance.
 
@@ -196,11 +284,19 @@ def read_csv_records(
     :func:`index_records` uses; blank lines are left out, short ones padded, empty fields
     are NULL and all other text, markers included, is kept. ``quarantined`` holds the lines
     with more fields than the header. ``names`` fixes the header instead of reading it;
-    every file's header must match it either way.
+    every file's header must match it either way. With ``across_lines`` a record goes on over a
+    line break inside quotes.
     """
-    scratch = scratch or Scratch(spark)
-    stored = store_lines(scan_text(spark, root, pattern), scratch)
-    return records_of_lines(stored, root, scratch, names)
+    return records_of_text(scan_text(spark, root, pattern), root, scratch or Scratch(spark), names, across_lines)
+
+
+def records_of_text(
+    tagged: DataFrame, root: str, scratch: Scratch, names: Sequence[str] | None = None, across_lines: bool = False
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """:func:`read_csv_records` for tagged lines, such as those of one stream batch."""
+    if across_lines:
+        return records_across_lines(store_lines(tagged, scratch, RECORD_FIELD_PATTERN), root, scratch, names)
+    return records_of_lines(store_lines(tagged, scratch), root, scratch, names)
 
 
 def read_csv_multiline(spark: SparkSession, path: str) -> DataFrame:
