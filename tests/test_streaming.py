@@ -1,11 +1,18 @@
+import datetime as dt
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from helpers import bag
 from tidewater.plans import ingest
 from tidewater.plans.labels import label_trips
+from tidewater.sinks.jdbc import JdbcLoad
+from tidewater.sinks.tables import ensure_database
 from tidewater.sources.csv import index_records
 from tidewater.streaming import csv_load, tables
+from tidewater.workspace import fresh_name
 
 HEADER = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,PULocationID,fare_amount"
 TYPES = {
@@ -87,6 +94,96 @@ def test_batch_replayed_after_a_lost_commit_adds_nothing(spark, tmp_dir):
     assert bag(again.collect()) == first
 
 
+# Made-up files sent again after editing by hand: records over several lines, one never closed.
+RESENT = {
+    "yellow_tripdata_2021-03_p000.csv": [HEADER, '4,"2021-03-01 00:10:00",,"7",1', '"5\n",2021-03-01 00:10:00,NA,8,2', "", "6,,,9,3"],
+    "yellow_tripdata_2021-03_p001.csv": [HEADER, "7,,,1,4", '8,,,2,"5', "9,,,3,6"],
+}
+
+
+def _land_resent(root, first_time=1_600_001_000):
+    folder = os.path.join(root, "resent")
+    os.makedirs(folder)
+    for i, name in enumerate(sorted(RESENT)):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(RESENT[name]))
+        os.utime(os.path.join(folder, name), (first_time + i * 10,) * 2)
+
+
+def _without_last_commit(checkpoint, copy):
+    """A copy of a stream's progress from before its last commit: that batch runs again."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    shutil.copytree(
+        checkpoint, copy, ignore=lambda d, names: [n for n in names if d.endswith("commits") and str(last) in n]
+    )
+    return copy
+
+
+def _plain_load(spark):
+    """Rows that a load of all made-up files should give, (index, vendor, pickup, zone, fare)."""
+    day = dt.datetime
+    return [
+        (0, 1, day(2021, 1, 1, 0, 10), 4, 10.5),
+        (1, 2, day(2021, 1, 1, 0, 11), 5, 3.0),
+        (2, 1, None, 4, 1.0),
+        (3, None, day(2021, 2, 1, 0, 10), None, 7.25),
+        (4, 3, day(2021, 3, 14, 2, 30), 6, 8.0),
+        (5, 4, day(2021, 3, 1, 0, 10), 7, 1.0),
+        (6, None, day(2021, 3, 1, 0, 10), 8, 2.0),
+        (7, 6, None, 9, 3.0),
+        (8, 7, None, 1, 4.0),
+    ]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_load_into_a_named_table_survives_restart_and_replay(spark, tmp_dir, files_per_batch):
+    root, table = os.path.join(tmp_dir, "in"), f"{fresh_name('loads')}.trips"
+    ensure_database(spark, table.split(".")[0], f"{tmp_dir}/db")
+    audit, quarantine, checkpoint = (os.path.join(tmp_dir, k) for k in ("audit", "quarantine", "ckpt"))
+
+    def load(progress):
+        args = (spark, root, f"{root}/*", TYPES, table, audit, quarantine, progress)
+        csv_load.load_csv_table(*args, max_files_per_trigger=files_per_batch)
+        rows = spark.table(table).orderBy("index")
+        return [tuple(r) for r in rows.select("index", "VendorID", "tpep_pickup_datetime", "PULocationID", "fare_amount").collect()]
+
+    _land(root, sorted(FILES))
+    assert load(checkpoint) == _plain_load(spark)[:5]
+    _land_resent(root)
+    assert load(checkpoint) == _plain_load(spark)
+    assert load(_without_last_commit(checkpoint, f"{tmp_dir}/replay")) == _plain_load(spark)
+    reasons = [r.reason for r in spark.read.parquet(quarantine).collect()]
+    assert sorted(reasons) == ["bad_time", "bad_value", "bad_value", "too_long", "unclosed_quote"]
+
+
+def test_load_into_a_database_survives_a_batch_that_failed_halfway(spark, tmp_dir, monkeypatch):
+    # A database that lives in memory only as long as this process.
+    url = f"jdbc:derby:memory:{fresh_name('loads')};create=true"
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    root, enter = os.path.join(tmp_dir, "in"), JdbcLoad._enter
+
+    def load(checkpoint):
+        args = (spark, root, f"{root}/*", TYPES, url, "trips", properties, f"{tmp_dir}/bad", f"{tmp_dir}/{checkpoint}")
+        rows = csv_load.load_csv_jdbc(*args, max_files_per_trigger=2).orderBy("index")
+        return [tuple(r) for r in rows.select("index", "VendorID", "tpep_pickup_datetime", "PULocationID", "fare_amount").collect()]
+
+    def lose_connection(self, connection, batch_id, rows):
+        if batch_id == 1:
+            raise ConnectionError("lost after the rows were inserted")
+        enter(self, connection, batch_id, rows)
+
+    _land(root, sorted(FILES))
+    _land_resent(root)
+    monkeypatch.setattr(JdbcLoad, "_enter", lose_connection)
+    with pytest.raises(StreamingQueryException):
+        load("first")
+    monkeypatch.setattr(JdbcLoad, "_enter", enter)
+    assert load("first") == _plain_load(spark)
+    assert load("first") == _plain_load(spark)
+    # A new load starts the table afresh.
+    assert load("second") == _plain_load(spark)
+
+
 def test_stream_scan_keeps_each_line_once_across_restarts(spark, tmp_dir):
     root = os.path.join(tmp_dir, "in")
     names = sorted(FILES)
