@@ -12,6 +12,7 @@ def spark():
         .appName("tidewater-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tidewater-warehouse-"))
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with a daylight-saving gap, so zone-less parsing is really exercised.
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -6,8 +6,8 @@ root as ``load_date=YYYY-MM-DD`` folders; re-writing replaces only the dates pre
 the new rows (dynamic partition overwrite), so a rerun, or a rerun after a crash, gives
 the same folders. Readers filter on ``load_date`` and Spark prunes the other folders.
 
-All rows of one raw file share a load date, so the landing write needs no shuffle: each
-task writes the folders of the files it scanned.
+The rows of a date are brought together before they are written, so that a date has few
+files. Streams add files of their own to the same folders (``streaming.tables``).
 """
 
 from __future__ import annotations
@@ -51,16 +51,18 @@ def lake_schema(rows_schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField("load_date", T.DateType(), True)])
 
 
-def write_by_load_date(rows: DataFrame, lake_root: str) -> None:
+def write_by_load_date(rows: DataFrame, lake_root: str, replace_dates: bool = True) -> None:
     """Write rows under ``lake_root`` by ``load_date``, replacing only the dates present.
 
+    Without ``replace_dates`` the folder must hold nothing but what a failed write left there.
+
     Each date's rows are brought together first, a busy date's in several tasks: otherwise
     every task would write a small file for every date it holds.
     """
     (
         rows.hint("rebalance", F.col("load_date"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if replace_dates else "static")
         .partitionBy("load_date")
         .parquet(lake_root)
     )
@@ -95,8 +97,7 @@ def warehouse_load(
 ) -> DataFrame:
     """Land the trips, then replace ``trips_data_all.ny_trips`` from the lake folder."""
     lake = lake_landing(spark, data_dir, lake_root)
-    if not spark.catalog.databaseExists(database):
-        ensure_database(spark, database, workspace.fresh_dir(spark, f"{database}.db"))
+    ensure_database(spark, database)
     replace_table(lake, f"`{database}`.`{table}`")
     return spark.table(f"`{database}`.`{table}`")
 

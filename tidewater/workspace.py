@@ -39,6 +39,32 @@ def fresh_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
 
 
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the data files below ``source`` to the same folders below ``target``, named after ``prefix``.
+
+    Files are renamed one by one. When the move is cut off, a second one moves what is left.
+    """
+    paths = spark._jvm.org.apache.hadoop.fs
+    top, goal = paths.Path(source), paths.Path(target)
+    system = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    root = system.resolvePath(top).toUri().getPath()
+    found = system.listFiles(top, True)
+    while found.hasNext():
+        path = found.next().getPath()
+        if path.getName().startswith(("_", ".")):
+            continue
+        inner = path.getParent().toUri().getPath()[len(root) :].strip("/")
+        folder = paths.Path(goal, inner) if inner else goal
+        system.mkdirs(folder)
+        if not system.rename(path, paths.Path(folder, f"{prefix}-{path.getName()}")):
+            raise OSError(f"could not move {path} to {folder}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 class Scratch:
     """Intermediate tables of one job, kept as Parquet in the shared folder.
 
