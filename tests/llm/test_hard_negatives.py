@@ -57,8 +57,8 @@ def test_products_stay_exact_beyond_doubles():
 
 def test_tree_leaves_out_boxes_that_cannot_matter():
     random = np.random.default_rng(1)
-    vectors = random.integers(-50, 50, size=(5000, 3))
-    tree = BoxTree.pack(vectors, np.arange(5000), np.zeros(5000))
+    vectors = random.integers(-50, 50, size=(20_000, 3))
+    tree = BoxTree.pack(vectors, np.arange(20_000), np.zeros(20_000))
     search = tree.searcher(np.array([3, -2, 1]))
     scores = vectors @ search.query
     best = sorted(((int(s), i) for i, s in enumerate(scores) if s <= 100), key=lambda pair: (-pair[0], pair[1]))

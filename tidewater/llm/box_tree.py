@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 #: Vectors of a leaf and children of an inner node.
-FANOUT = 64
+LEAF, FANOUT = 256, 16
 
 
 def exact_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -49,13 +49,13 @@ class BoxTree:
     levels: list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]] = field(default_factory=list)
 
     @classmethod
-    def pack(cls, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, fanout: int = FANOUT) -> BoxTree:
+    def pack(cls, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> BoxTree:
         """Pack vectors of whole numbers, one row each. The axes of widest spread part the tiles."""
         tree = cls(vectors, ids, labels)
         axes = np.argsort(-vectors.astype(float).std(axis=0), kind="stable")[:3]
         low = high = vectors
         while not tree.levels or len(low) > 1:
-            children = tile((low + high) / 2, fanout, axes)
+            children = tile((low + high) / 2, FANOUT if tree.levels else LEAF, axes)
             low = np.stack([low[own].min(axis=0) for own in children])
             high = np.stack([high[own].max(axis=0) for own in children])
             tree.levels.append((low, high, children))
