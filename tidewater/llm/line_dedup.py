@@ -3,8 +3,9 @@
 Lines are compared by their sets of character shingles. MinHash bands deal distinct lines
 into buckets. Each line is first paired with the leader of its buckets; buckets whose other
 lines do not form one component then are searched for pairs between components, large
-ones in blocks. Pairs are confirmed on the lines' full sets, and a distributed union-find
-joins the links. One line of each component stays.
+ones in blocks. Pairs are confirmed on the lines' full sets. A search hands on only links that
+join two components, so a bucket gives fewer links than it has lines. A distributed union-find
+joins them all, and one line of each component stays.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BLOCK_LINES = 4096
 FEW_LINES = 32
 #: Columns of a pair of lines.
 ENDS = ["left_doc", "left_no", "right_doc", "right_no"]
+_ENDS = ", ".join(f"{name} long" for name in ENDS)
 
 
 def _codes(text: str) -> np.ndarray:
@@ -97,26 +99,42 @@ def _sets(lines: pd.Series, chars: int) -> list[np.ndarray]:
 
 
 def _sign(chars: int):
-    """Number of shingles and signature of each line."""
+    """Signature of each line and its set of shingles, each as half a hash."""
 
     def run(frames):
         for frame in text_slices(frames, "line", 500_000):
             sets = _sets(frame["line"], chars)
+            halves = [np.unique((own >> np.uint64(32)).astype(np.uint32)) for own in sets]
             yield frame[["doc_id", "line_no"]].assign(
-                n_shingles=list(map(len, sets)), signature=[row.tobytes() for row in bitmaps(sets, SIGNATURE_BITS)]
+                n_shingles=list(map(len, halves)),
+                signature=[row.tobytes() for row in bitmaps(sets, SIGNATURE_BITS)],
+                shingles=[own.tobytes() for own in halves],
             )
 
     return run
 
 
-def _bucket_pairs(percent: int):
-    """Pairs between components that may be similar; rows come sorted by bucket and pair of blocks."""
+def _joining(pairs, groups: np.ndarray, shingles: list[bytes], percent: int):
+    """Of candidate pairs, similar ones that join two groups; ``groups`` follows them."""
+    for i, j in pairs:
+        apart = groups[i] != groups[j]
+        for one, other in zip(i[apart].tolist(), j[apart].tolist(), strict=True):
+            if groups[one] == groups[other]:
+                continue
+            left, right = (np.frombuffer(shingles[at], dtype=np.uint32) for at in (one, other))
+            common = len(np.intersect1d(left, right, assume_unique=True))
+            if 100 * common >= percent * (len(left) + len(right) - common):
+                groups[groups == groups[other]] = groups[one]
+                yield one, other
+
+
+def _bucket_links(percent: int):
+    """Links that join components within buckets; rows come sorted by bucket and pair of blocks."""
 
-    def places(frame: pd.DataFrame, starts: np.ndarray):
+    def places(frame: pd.DataFrame, starts: np.ndarray, groups: np.ndarray):
         """Places in the frame of the pairs inside each bucket; ``starts`` ends with the frame's length."""
         signatures = np.frombuffer(b"".join(frame["signature"]), dtype=np.uint64).reshape(len(frame), -1)
         sizes = frame["n_shingles"].to_numpy(dtype=np.int64)
-        groups = frame.groupby(["own_doc", "own_no"]).ngroup().to_numpy()
         members = np.diff(starts)
         ends = np.repeat(starts[1:], members)
         nodes = leaves(sizes, signatures, groups)
@@ -150,11 +168,13 @@ def _bucket_pairs(percent: int):
             # The last bucket may go on in the next batch.
             rest = None if last else frame.iloc[starts[-1] :]
             starts = np.append(starts, len(frame)) if last else starts
-            lines = frame[["doc_id", "line_no"]].to_numpy()
-            for i, j in places(frame.iloc[: starts[-1]], starts) if len(starts) > 1 else ():
-                swap = (lines[i, 0] < lines[j, 0]) | ((lines[i, 0] == lines[j, 0]) & (lines[i, 1] < lines[j, 1]))
-                i, j = np.where(swap, j, i), np.where(swap, i, j)
-                yield pd.DataFrame(np.hstack([lines[i], lines[j]]), columns=ENDS)
+            if len(starts) > 1:
+                frame = frame.iloc[: starts[-1]]
+                groups = frame.groupby(["own_doc", "own_no"]).ngroup().to_numpy()
+                pairs = places(frame, starts, groups.copy())
+                links = np.array(list(_joining(pairs, groups, frame["shingles"].tolist(), percent)), dtype=np.int64)
+                lines = frame[["doc_id", "line_no"]].to_numpy()
+                yield pd.DataFrame(lines[links.reshape(-1, 2)].reshape(-1, 4), columns=ENDS)
 
     return run
 
@@ -162,7 +182,7 @@ def _bucket_pairs(percent: int):
 def _between_components(
     others: DataFrame, picked: DataFrame, labels: DataFrame, chars: int, percent: int, block_lines: int
 ) -> DataFrame:
-    """Candidate pairs in buckets whose lines, the leader aside, do not form one component yet."""
+    """Links in buckets whose lines, the leader aside, do not form one component yet."""
     own = labels.select("node.*", F.col("component.doc_id").alias("own_doc"), F.col("component.line_no").alias("own_no"))
     labelled = stored(
         others.join(own, ["doc_id", "line_no"], "left")
@@ -181,7 +201,7 @@ def _between_components(
     )
     unsearched = stored(labelled.join(mixed, "key"), "mixed")
     signed = picked.join(unsearched.select("doc_id", "line_no").distinct(), ["doc_id", "line_no"]).mapInPandas(
-        _sign(chars), "doc_id long, line_no long, n_shingles long, signature binary"
+        _sign(chars), "doc_id long, line_no long, n_shingles long, signature binary, shingles binary"
     )
     # A bucket of several blocks is searched once for each pair of blocks.
     dealt = (
@@ -193,11 +213,14 @@ def _between_components(
         .drop("blocks", "mate")
     )
     order = ["key", "low", "high"]
-    return (
-        dealt.repartition(*order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(_bucket_pairs(percent), ", ".join(f"{name} long" for name in ENDS))
-        .distinct()
+    return _links(dealt.repartition(*order).sortWithinPartitions(*order).mapInPandas(_bucket_links(percent), _ENDS))
+
+
+def _links(pairs: DataFrame) -> DataFrame:
+    """Pairs of lines as two columns of structs."""
+    return pairs.select(
+        F.struct(F.col("left_doc").alias("doc_id"), F.col("left_no").alias("line_no")).alias("left"),
+        F.struct(F.col("right_doc").alias("doc_id"), F.col("right_no").alias("line_no")).alias("right"),
     )
 
 
@@ -219,10 +242,7 @@ def _confirmed(pairs: DataFrame, picked: DataFrame, chars: int, percent: int) ->
     both = pairs.join(picked.toDF("left_doc", "left_no", "left_line"), ["left_doc", "left_no"]).join(
         picked.toDF("right_doc", "right_no", "right_line"), ["right_doc", "right_no"]
     )
-    return both.mapInPandas(_confirm(chars, percent), ", ".join(f"{name} long" for name in ENDS)).select(
-        F.struct(F.col("left_doc").alias("doc_id"), F.col("left_no").alias("line_no")).alias("left"),
-        F.struct(F.col("right_doc").alias("doc_id"), F.col("right_no").alias("line_no")).alias("right"),
-    )
+    return _links(both.mapInPandas(_confirm(chars, percent), _ENDS))
 
 
 def repeated_lines(
@@ -283,7 +303,7 @@ def repeated_lines(
     rest = _between_components(crowded, picked, labels, chars, percent, block_lines)
     known = labels.select(F.col("node").alias("left"), F.col("component").alias("right"))
     similar = (
-        components(known.unionByName(_confirmed(rest, picked, chars, percent)))
+        components(known.unionByName(rest))
         .where("node > component")
         .select("node.*")
     )
