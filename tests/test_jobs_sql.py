@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import bag, duck
-from tidewater.plans import lake, taxi
+from tidewater.plans import lake, relabel, reports, taxi
 
 CASES = [
     (taxi.trip_labels, taxi.TRIP_LABELS_SQL),
@@ -24,6 +24,9 @@ CASES = [
     (taxi.duplicate_trip_rows, taxi.DUPLICATE_TRIP_ROWS_SQL),
     (taxi.trip_file_quality, taxi.TRIP_FILE_QUALITY_SQL),
     (taxi.row_ordinal, taxi.ROW_ORDINAL_SQL),
+    (reports.zone_month_revenue, reports.ZONE_MONTH_REVENUE_SQL),
+    (reports.route_profile, reports.ROUTE_PROFILE_SQL),
+    (relabel.trip_relabel, relabel.TRIP_RELABEL_SQL),
     (lake.lake_landing, lake.LAKE_LANDING_SQL),
     (lake.warehouse_load, lake.WAREHOUSE_LOAD_SQL),
     (lake.lake_retention, lake.LAKE_RETENTION_SQL),

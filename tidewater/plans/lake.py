@@ -51,16 +51,17 @@ def lake_schema(rows_schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField("load_date", T.DateType(), True)])
 
 
-def write_by_load_date(rows: DataFrame, lake_root: str, replace_dates: bool = True) -> None:
+def write_by_load_date(rows: DataFrame, lake_root: str, replace_dates: bool = True, gather: bool = True) -> None:
     """Write rows under ``lake_root`` by ``load_date``, replacing only the dates present.
 
     Without ``replace_dates`` the folder must hold nothing but what a failed write left there.
 
     Each date's rows are brought together first, a busy date's in several tasks: otherwise
-    every task would write a small file for every date it holds.
+    every task would write a small file for every date it holds. Without ``gather`` they are
+    written as they come.
     """
     (
-        rows.hint("rebalance", F.col("load_date"))
+        (rows.hint("rebalance", F.col("load_date")) if gather else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if replace_dates else "static")
         .partitionBy("load_date")

@@ -65,6 +65,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in a folder, in order; none if it doesn't exist."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(entry.getPath().getName() for entry in found)
+
+
 class Scratch:
     """Intermediate tables of one job, kept as Parquet in the shared folder.
 
