@@ -7,6 +7,7 @@ field's forward-backward marginals then give toxic spans and a score for each do
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ from tidewater.llm.staging import text_slices
 
 #: Labelled documents of each kind that a model is fitted on, at most.
 TRAINING_DOCUMENTS = 1500
+#: Longest text that a model is fitted on, in characters.
+TRAINING_CHARS = 200_000
 #: Least evidence (log-likelihood ratio) that a word or its beginning marks toxic text.
 EVIDENCE = 20.0
 #: Bytes of a word's beginning and end that are features of their own.
@@ -153,13 +156,14 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     return model
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> pd.DataFrame:
+def training_sample(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Up to ``limit`` distinct labelled texts of each kind, chosen by content hash.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``.
-    Null labels are left out; a text labelled both ways counts as toxic.
+    Null labels and texts beyond ``TRAINING_CHARS`` are left out; a text labelled both ways counts as toxic.
     """
-    hashed = documents.select("doc_id", F.xxhash64("text").alias("hash"))
+    short = documents.where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
+    hashed = short.select("doc_id", F.xxhash64("text").alias("hash"))
     found = (
         hashed.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
         .groupBy("hash")
@@ -168,7 +172,18 @@ def training_sample(documents: DataFrame, labels: DataFrame, limit: int = TRAINI
     kinds = [found.where(F.col("toxic") == kind).orderBy("hash").limit(limit) for kind in (1, 0)]
     chosen = kinds[0].union(kinds[1]).select("doc_id", "toxic")
     # At most 2 * limit identifiers.
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def _fit_in_task(sample: DataFrame) -> ToxicityModel:
+    """Fit the model in one task: the sample has a fixed size, but the driver's memory is scarce."""
+
+    def run(frames):
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *frames]).sort_values("doc_id")
+        model = fit_toxicity(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=float))
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    return pickle.loads(sample.repartition(1).mapInPandas(run, "model binary").first()[0])
 
 
 def score_toxicity(
@@ -189,8 +204,7 @@ def score_toxicity(
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
     )
-    sample = training_sample(texts, labels, training_documents).sort_values(["doc_id"])
-    model = fit_toxicity(sample["text"].tolist(), sample["toxic"].to_numpy())
+    model = _fit_in_task(training_sample(texts, labels, training_documents))
 
     @F.pandas_udf("toxic_score double, toxic_spans array<struct<start: long, end: long>>")
     def scored(column: pd.Series) -> pd.DataFrame:
