@@ -217,6 +217,13 @@ def test_page_text_leaves_out_what_is_not_the_article(spark):
     assert found[9].text == "" and found[10].text == "T & x\n\nab c d e\n\nend <" and found[9].host == "x"
 
 
+def test_asides_are_told_from_layout_and_do_not_part_lines():
+    page = "<article><div class='post-content no-sidebar'><p>one <span class='ad'>buy <i>now</span>two</i></p>{}</div>"
+    assert page_blocks(page.format("<p>three<a class=share>x"))[0] == ["one two", "three"]
+    assert page_blocks(page.format("</b>" * 50_000 + "<p>four"))[0] == ["one two", "four"]
+    assert page_blocks("<article>a <span class=ad>b<p>c</p>d</span> e")[0] == ["a e"]
+
+
 def test_text_on_two_pages_of_a_large_host_is_left_out(spark):
     # Made-up pages: every two neighbours share a note that no other page has.
     page = "<div>Note {0}a {0}b {0}c {0}d {0}e {0}f {0}g</div><p>Story {1}a {1}b {1}c {1}d {1}e {1}f</p>"
