@@ -1,8 +1,9 @@
 import os
 
 from helpers import bag
+from pyspark.sql import functions as F
 from tidewater.operators import joins
-from tidewater.operators.joins import attach_roles, lookup_join
+from tidewater.operators.joins import attach_roles, hot_keys, lookup_join
 from tidewater.sources.csv import read_lines
 
 
@@ -27,6 +28,37 @@ def test_salted_fallback_equals_broadcast_join(spark):
     assert len(inner) == 40 + 2
 
 
+def test_only_keys_above_a_fair_share_are_spread(spark):
+    # Key 7 holds half of all rows, key 8 a quarter, 2,500 others the rest; NULL keys are not counted.
+    keys = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 4 == 1, 8).otherwise(F.col("id") + 100)
+    big = spark.range(10_000).select(keys.alias("k"), F.col("id").alias("v"))
+    big = big.union(spark.range(5_000).selectExpr("cast(null as long)", "id"))
+    named = {spark.range(1).select(F.xxhash64(F.lit(k).cast("long"))).first()[0]: k for k in (7, 8)}
+    found = {named[row.key_hash]: row.spread for row in hot_keys(big, ["k"], partitions=16).collect()}
+    assert found == {7: 8, 8: 4}
+    assert hot_keys(big.where("false"), ["k"]).count() == 0
+
+
+def test_hot_keys_join_like_a_plain_join_and_fill_several_tasks(spark):
+    big = spark.range(8_000).selectExpr("if(id % 2 = 0, 1, id) as k", "id % 3 as part", "id as v")
+    # The lookup's key is an int, and key 1 is listed twice.
+    rows = [(k, p, f"{k}/{p}") for k in [1, 1, *range(2, 500)] for p in (0, 1, None)]
+    small = spark.createDataFrame(rows, "key int, of_part long, name string")
+    for how in ("inner", "left"):
+        plain = big.join(small, [big.k == small.key, big.part == small.of_part], how)
+        joined = lookup_join(big, small, ["k", "part"], ["key", "of_part"], how, max_broadcast_rows=1)
+        assert joined.columns == plain.columns and bag(joined.collect()) == bag(plain.collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_join(big, small, ["k"], ["key"], "left", max_broadcast_rows=1)
+        tasks = joined.where("k = 1").select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks > 1
+
+
 def test_roles_drop_null_and_unmatched_and_repeat_on_duplicate_keys(spark):
     trips = spark.createDataFrame(
         [(1, 2), (2, 1), (None, 1), (1, 9)], "pu long, do long"
