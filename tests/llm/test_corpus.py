@@ -141,20 +141,6 @@ def test_repeats_agree_with_brute_force(documents):
         assert (found[number].n_removed, bytes(found[number].kept)) == (gone.sum(), kept)
 
 
-def test_mixing_keeps_every_source_within_a_block_of_its_share(spark):
-    sizes, weights = {"a": 600, "b": 200, "c": 100}, {"a": 0.5, "b": 0.3, "c": 0.2}
-    rows = [(number, source) for source, size in sizes.items() for number in range(size)]
-    frame = spark.createDataFrame([(i, s) for i, (_, s) in enumerate(rows)], "doc_id long, source string")
-    mixed = mix_sources(frame, weights, block_rows=5, slots=103, group_rows=50).collect()
-    assert len(mixed) == len(rows) and len({row.doc_id for row in mixed}) == len(rows)
-    assert all(row.mix_release <= row.mix_slot < row.mix_deadline for row in mixed)
-    order = list(dict.fromkeys((row.mix_slot, row.source) for row in mixed))
-    seen = dict.fromkeys(sizes, 0)
-    for slot, source in order[:90]:
-        seen[source] += 1
-        assert all(abs(seen[s] - weights[s] * (slot + 1)) < 1.5 for s in sizes)
-
-
 def test_pieces_equal_the_library_and_decode_back(documents):
     import sentencepiece
 

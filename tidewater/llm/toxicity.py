@@ -183,7 +183,9 @@ def _fit_in_task(sample: DataFrame) -> ToxicityModel:
         model = fit_toxicity(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=float))
         yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
-    return pickle.loads(sample.repartition(1).mapInPandas(run, "model binary").first()[0])
+    fitted = sample.repartition(1).mapInPandas(run, "model binary").first()
+    # Without any row there is no task either.
+    return pickle.loads(fitted[0]) if fitted else fit_toxicity([], np.zeros(0))
 
 
 def score_toxicity(
