@@ -34,7 +34,10 @@ class Chain:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """How much each token speaks for state 1; ``features`` has a row per token."""
-        return self.weights[features].sum(axis=1, dtype=np.float64) + self.bias
+        scores = np.full(len(features), self.bias)
+        for column in features.T:
+            scores += self.weights[column]
+        return scores
 
     def odds(self, scores: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward and backward log odds of state 1 for every token.
@@ -72,10 +75,9 @@ class Chain:
             scores = self.scores(features)
             forward, backward = self.odds(scores, starts)
             slope = sigmoid(forward + backward) - labels
-            gradient = np.bincount(
-                features.ravel(), np.repeat(slope, features.shape[1]), minlength=len(self.weights)
-            )
-            gradient = gradient + 1e-2 * self.weights
+            gradient = 1e-2 * self.weights.astype(np.float64)
+            for column in features.T:
+                gradient += np.bincount(column, slope, minlength=len(self.weights))
             squares += gradient**2
             self.weights -= (0.7 * gradient / np.sqrt(squares)).astype(np.float32)
             bias_slope = slope.sum()

@@ -23,6 +23,8 @@ from tidewater.llm.staging import text_slices
 TRAINING_DOCUMENTS = 1500
 #: Longest text that a model is fitted on, in characters.
 TRAINING_CHARS = 200_000
+#: Characters whose words are held as numbers at a time.
+SLICE_CHARS = 250_000
 #: Least evidence (log-likelihood ratio) that a word or its beginning marks toxic text.
 EVIDENCE = 20.0
 #: Bytes of a word's beginning and end that are features of their own.
@@ -46,7 +48,8 @@ def _features(words: Words) -> np.ndarray:
 
 
 def _slots(features: np.ndarray) -> np.ndarray:
-    return (features >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
+    slots = np.empty(features.shape, dtype=np.int32)
+    return np.right_shift(features, np.uint64(64 - WEIGHT_BITS), out=slots, casting="unsafe")
 
 
 def _chain_starts(words: Words) -> np.ndarray:
@@ -62,7 +65,7 @@ def _chain_starts(words: Words) -> np.ndarray:
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of all words, where chains start among them, and the words per text."""
     features, starts, counts, total = [], [], [], 0
-    for part in text_slices([pd.DataFrame({"text": texts}, dtype=object)], "text", 1_000_000):
+    for part in text_slices([pd.DataFrame({"text": texts}, dtype=object)], "text", SLICE_CHARS):
         words = find_words(part["text"].tolist(), _BREAKS)
         features.append(_features(words))
         starts.append(_chain_starts(words)[:-1] + total)
@@ -211,7 +214,7 @@ def score_toxicity(
     @F.pandas_udf("toxic_score double, toxic_spans array<struct<start: long, end: long>>")
     def scored(column: pd.Series) -> pd.DataFrame:
         parts = []
-        for part in text_slices([column.rename("text").to_frame()], "text", 1_000_000):
+        for part in text_slices([column.rename("text").to_frame()], "text", SLICE_CHARS):
             scores, spans = model.score(part["text"].tolist())
             parts.append(pd.DataFrame({"toxic_score": scores, "toxic_spans": spans}))
         if not parts:
