@@ -18,7 +18,7 @@ from tidewater.llm.mixing import mix_sources
 from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.ngram_join import join_similar
 from tidewater.llm.pieces import MARK, PieceCodec, encode_texts
-from tidewater.llm.repeats import LENGTH, drop_repeats
+from tidewater.llm.repeats import LENGTH, anchors, drop_repeats
 from tidewater.llm.signature_tree import SignatureTree, similar_pairs
 from tidewater.llm.staging import stored
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
@@ -141,6 +141,18 @@ def test_repeats_agree_with_brute_force(documents):
         assert (found[number].n_removed, bytes(found[number].kept)) == (gone.sum(), kept)
 
 
+def test_anchors_do_not_depend_on_stretches_of_long_data():
+    sizes = np.array([0, 3, 50, 4000, 49, 700])
+    data = np.random.default_rng(1).integers(97, 100, sizes.sum()).astype(np.uint8)
+
+    def of_each_string(found):
+        return [(int(h), at, int(d)) for h, first, last, d in zip(*found, strict=True) for at in range(first, last + 1)]
+
+    whole = of_each_string(anchors(data, sizes))
+    assert len(whole) == 1 + 3951 + 651
+    assert of_each_string(anchors(data, sizes, stretch=90)) == whole
+
+
 def test_pieces_equal_the_library_and_decode_back(documents):
     import sentencepiece
 

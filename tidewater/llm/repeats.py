@@ -24,6 +24,9 @@ from tidewater.llm.staging import stored, text_slices
 #: Bytes of a repeated string and of its anchor; an anchor has so many places in a string.
 LENGTH, ANCHOR = 50, 16
 PLACES = LENGTH - ANCHOR + 1
+#: Bits that hold a place in a stretch of data, and string starts in a stretch.
+PLACE_BITS = 28
+STRETCH = 1 << 24
 
 
 def _pack(frames):
@@ -40,28 +43,38 @@ def _pack(frames):
         )
 
 
-def anchors(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchors(data: np.ndarray, sizes: np.ndarray, stretch: int = STRETCH) -> tuple[np.ndarray, ...]:
     """Anchor hash, first string start, last string start and document of each anchor.
 
-    ``data`` joins the documents' bytes; strings never cross documents.
+    ``data`` joins the documents' bytes; strings never cross documents. Longer data is taken
+    in stretches of so many string starts; an anchor whose strings lie in two of them comes twice.
     """
+    ends = np.cumsum(sizes)
+    parts = [_stretch_anchors(data, ends, start, stretch) for start in range(0, max(len(data), 1), stretch)]
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _stretch_anchors(data: np.ndarray, ends: np.ndarray, begin: int, stretch: int) -> tuple[np.ndarray, ...]:
+    """The anchors of strings that start in one stretch of the data."""
+    data = data[begin : begin + stretch + LENGTH - 1]
     if len(data) < LENGTH:
         return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3)))
     hashes = window_hashes(data, ANCHOR)
     # The place in the low bits makes the first of equal hashes the smallest.
-    least = (hashes & ~np.uint64((1 << 28) - 1)) | np.arange(len(hashes), dtype=np.uint64)
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
     while width < PLACES:
         step = min(width, PLACES - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    ends = np.cumsum(sizes)
-    document = np.repeat(np.arange(len(sizes)), sizes)
-    starts = np.flatnonzero(np.arange(len(least)) + LENGTH <= ends[document[: len(least)]])
-    place = (least[starts] & np.uint64((1 << 28) - 1)).astype(np.int64)
+    starts = np.arange(len(least)) + begin
+    document = np.searchsorted(ends, starts, side="right")
+    inside = np.flatnonzero(starts + LENGTH <= ends[document])
+    starts, document, place = starts[inside], document[inside], (least[inside] & low).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])) if len(place) else place
     last = np.concatenate([first[1:], [len(place)]]) - 1 if len(place) else place
-    return hashes[place[first]], starts[first], starts[last], document[starts[first]]
+    return hashes[place[first]], starts[first], starts[last], document[first]
 
 
 def _unpack(row) -> tuple[np.ndarray, np.ndarray]:
