@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidewater.llm import pii, queries
+from tidewater.llm import pii, queries, repeats
 from tidewater.llm.components import components
 from tidewater.llm.exact_dedup import RadixTrie, find_copies
 from tidewater.llm.html_text import extract_text, page_blocks
@@ -141,6 +141,21 @@ def test_repeats_agree_with_brute_force(documents):
         assert (found[number].n_removed, bytes(found[number].kept)) == (gone.sum(), kept)
 
 
+def test_whole_copies_are_not_compared(documents, monkeypatch):
+    compared = []
+
+    def watch(frame, label):
+        result = stored(frame, label)
+        if label == "slices":
+            compared.extend(number for row in result.collect() for number in row.doc_ids)
+        return result
+
+    monkeypatch.setattr(repeats, "stored", watch)
+    found = by_id(drop_repeats(documents))
+    assert sorted(compared) == [number for number in sorted(TEXTS) if number != 2]
+    assert (found[2].n_bytes, found[2].n_removed, found[2].n_spans) == (len(PASSAGE), len(PASSAGE), 1)
+
+
 def test_anchors_do_not_depend_on_stretches_of_long_data():
     sizes = np.array([0, 3, 50, 4000, 49, 700])
     data = np.random.default_rng(1).integers(97, 100, sizes.sum()).astype(np.uint8)
