@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.labels import zone_label
@@ -14,8 +14,13 @@ TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 
 def _single_trips(trips: DataFrame, *columns: str) -> DataFrame:
-    """The columns of each (file, line): copies of a line are equal, so they fall together."""
-    return trips.select("source_file", "line_no", *columns).distinct()
+    """The columns of each (file, line): copies of a line are equal, so they fall together.
+
+    Few lines have copies. Looking for them before the exchange would only fill the memory
+    of the tasks that read.
+    """
+    keys = ["source_file", "line_no"]
+    return trips.select(*keys, *columns).repartition(*keys).distinct()
 
 
 def _with_zone_label(rows: DataFrame, zones: DataFrame, key: str, name: str) -> DataFrame:
@@ -41,32 +46,48 @@ def revenue_by_zone_and_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return labelled.select("month", "PULocationID", "pickup_loc", "trips", "revenue")
 
 
-def _reached_by(share: float, value: str) -> Column:
-    """The smallest value that ``share`` of a group's values don't exceed."""
-    return F.expr(f"percentile_disc({share}) within group (order by {value})")
+def _reached_by(tenths: int, kind: str) -> Column:
+    """The smallest value of a kind that so many tenths of a group's values don't exceed."""
+    enough = (F.col("kind") == kind) & F.col("value").isNotNull() & (10 * F.col("up_to") >= tenths * F.col("known"))
+    return F.min(F.when(enough, F.col("value")))
 
 
 def routes(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """For each pair of pickup and drop-off zones, its trips and what they usually take and cost."""
+    """For each pair of pickup and drop-off zones, its trips and what they usually take and cost.
+
+    Equal values are counted first and then summed up in sorted order, so that no task
+    holds all values of a busy pair in memory.
+    """
     start, end = (parse_timestamp_lenient(name) for name in TIMES)
+    pair = ["PULocationID", "DOLocationID"]
+    # Subtracting wall-clock times is exact; timestamp_diff would see the session zone's gaps.
+    seconds = (end - start).cast("interval second").cast("bigint").cast("double")
+    amount = F.when(~F.isnan("total_amount"), F.col("total_amount"))
+    values = [F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in (("s", seconds), ("a", amount))]
+    counted = (
+        _single_trips(trips, *pair, *TIMES, "total_amount")
+        .select(*pair, F.inline(F.array(*values)))
+        .groupBy(*pair, "kind", "value")
+        .agg(F.count("*").alias("n"))
+    )
+    own = Window.partitionBy(*pair, "kind")
+    known = F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0))
+    so_far = own.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     groups = (
-        _single_trips(trips, "PULocationID", "DOLocationID", *TIMES, "total_amount")
-        # Subtracting wall-clock times is exact; timestamp_diff would see the session zone's gaps.
-        .withColumn("seconds", (end - start).cast("interval second").cast("bigint"))
-        .withColumn("amount", F.when(~F.isnan("total_amount"), F.col("total_amount")))
-        .groupBy("PULocationID", "DOLocationID")
+        counted.withColumns({"up_to": known.over(so_far), "known": known.over(own)})
+        .groupBy(*pair)
         .agg(
-            F.count("*").alias("trips"),
-            _reached_by(0.5, "seconds").cast("bigint").alias("median_seconds"),
-            _reached_by(0.9, "seconds").cast("bigint").alias("p90_seconds"),
-            _reached_by(0.5, "amount").alias("median_amount"),
-            _reached_by(0.9, "amount").alias("p90_amount"),
+            F.sum(F.when(F.col("kind") == "s", F.col("n"))).alias("trips"),
+            _reached_by(5, "s").cast("bigint").alias("median_seconds"),
+            _reached_by(9, "s").cast("bigint").alias("p90_seconds"),
+            _reached_by(5, "a").alias("median_amount"),
+            _reached_by(9, "a").alias("p90_amount"),
         )
     )
     for key, name in (("PULocationID", "pickup_loc"), ("DOLocationID", "dropoff_loc")):
         groups = _with_zone_label(groups, zones, key, name)
     figures = ["trips", "median_seconds", "p90_seconds", "median_amount", "p90_amount"]
-    return groups.select("PULocationID", "DOLocationID", "pickup_loc", "dropoff_loc", *figures)
+    return groups.select(*pair, "pickup_loc", "dropoff_loc", *figures)
 
 
 _PARSED = (
