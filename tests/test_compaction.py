@@ -47,3 +47,17 @@ def test_run_cut_off_at_any_step_loses_nothing(spark, landed, monkeypatch, step)
             compaction.compact(spark, root, schema, 60)
     monkeypatch.setattr(compaction, "write_by_load_date", write)
     assert bag(compaction.compact(spark, root, schema, 60).drop("data_file").collect()) == expected
+
+
+def test_finished_copy_is_put_in_place_without_a_shuffle(spark, landed, monkeypatch):
+    root, schema, expected = landed
+    write, plans = lake.write_by_load_date, []
+
+    def watch(rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(rows, *args, **options)
+
+    monkeypatch.setattr(compaction, "write_by_load_date", watch)
+    found = compaction.compact(spark, root, schema, 60)
+    assert bag(found.drop("data_file").collect()) == expected
+    assert ["Repartition" in plan for plan in plans] == [True, False]

@@ -24,11 +24,13 @@ ROWS_PER_FILE = 1_000_000
 def _put_in_place(spark: SparkSession, copy: str, lake_root: str, schema: T.StructType) -> None:
     """Replace the lake's folders by those of the copy, file by file, then mark the copy as done."""
     rows = read_lake(spark, copy, schema)
-    files = rows.select("load_date", F.col("_metadata.file_path").alias("file")).distinct()
-    parts = max(1, files.count())
-    # Rows of one file stay together.
-    dealt = rows.withColumn("__file", F.col("_metadata.file_path")).repartition(parts, "load_date", "__file")
-    write_by_load_date(dealt.drop("__file"), lake_root, gather=False)
+    path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    found = rows.select(path.alias("file"), block.alias("block")).distinct()
+    files, parts = found.agg(F.count_distinct("file"), F.count("*")).first()
+    # Rows of one file stay together: they do as read, unless tasks read parts of a file.
+    if parts > files:
+        rows = rows.withColumn("__file", path).repartition(files, "load_date", "__file").drop("__file")
+    write_by_load_date(rows, lake_root, gather=False)
     spark.range(0).write.mode("overwrite").parquet(f"{copy}/_done")
 
 
