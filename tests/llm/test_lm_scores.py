@@ -107,3 +107,23 @@ def test_without_training_texts_or_rows(spark):
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == (3, 0, 0, 0)
     assert not lm_scores.score_texts(frame.limit(0), F.lit(True)).collect()
     assert recurrent.FREQUENT == recurrent.CLASSES * recurrent.MEMBERS
+
+
+def test_every_training_token_is_learned_from(spark, monkeypatch):
+    texts = made_up_texts()
+    frame = spark.createDataFrame([(number, text, number % 7 != 2) for number, text in texts.items()], "doc_id long, text string, training boolean")
+    chunks = frame.mapInPandas(lm_scores._pack, lm_scores._CHUNK)
+    weights = GatedModel.untrained(np.ones(START)).flat
+    learned = lm_scores._trained(chunks, lm_scores.Vocabulary([]), weights, None, 1e-3).agg(F.sum("tokens")).first()[0]
+    assert learned == sum(len(text.split()) + 1 for number, text in texts.items() if number % 7 != 2)
+
+    seen, slopes = set(), GatedModel._slopes
+
+    def watch(model, before, goals, *rest):
+        seen.update(goals.ravel().tolist())
+        return slopes(model, before, goals, *rest)
+
+    monkeypatch.setattr(GatedModel, "_slopes", watch)
+    symbols = np.arange(2050)
+    GatedModel(weights.copy()).learn(symbols, symbols == 0, 1e-3, len(symbols))
+    assert seen == set(range(2050))
