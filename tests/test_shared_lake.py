@@ -60,3 +60,8 @@ def test_batch_cut_off_while_it_is_published_lands_once(spark, tmp_dir, trips, f
     monkeypatch.setattr(tables, "move_files", move)
     landed = tables.stream_lake_landing(spark, arriving, trips.schema, files, root, checkpoint, 100)
     assert bag(landed.collect()) == bag(lake.with_load_date(trips, files, "source_file").collect())
+
+
+def test_a_batch_meets_only_its_own_files_dates(trips, files):
+    listed = tables._listed(files, trips.where("source_file in ('f1', 'f3')"))
+    assert listed.columns == files.columns and [row.object_name for row in listed.collect()] == ["f1"]

@@ -14,9 +14,11 @@ again finishes the move and adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidewater.operators.joins import fits_broadcast
 from tidewater.plans.labels import label_trips
 from tidewater.plans.lake import lake_schema, read_lake, with_load_date, write_by_load_date
 from tidewater.workspace import move_files, path_exists
@@ -52,6 +54,13 @@ def stream_trip_labels(
     return spark.read.parquet(output)
 
 
+def _listed(lake_files: DataFrame, batch: DataFrame) -> DataFrame:
+    """The inventory's entries for a batch's files: the whole of it is never sent around for each batch."""
+    names = batch.select(F.col("source_file").alias("__name")).distinct()
+    names = F.broadcast(names) if fits_broadcast(names) else names
+    return lake_files.join(names, lake_files["object_name"] == names["__name"], "left_semi")
+
+
 def stream_lake_landing(
     spark: SparkSession,
     trips_dir: str,
@@ -71,7 +80,7 @@ def stream_lake_landing(
         stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
         aside = f"{lake_root.rstrip('/')}/_arriving/{stream}/{batch_id}"
         if not path_exists(spark, f"{aside}/_SUCCESS"):
-            dated = with_load_date(batch, lake_files, "source_file")
+            dated = with_load_date(batch, _listed(lake_files, batch), "source_file")
             write_by_load_date(dated, aside, replace_dates=False)
         move_files(spark, aside, lake_root, f"{stream}-{batch_id}")
 
