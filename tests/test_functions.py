@@ -86,6 +86,14 @@ def test_apply_types_casts_without_rounding(spark):
     assert [f.dataType.simpleString() for f in out.schema] == ["bigint", "double", "boolean"]
 
 
+def test_code_for_casts_does_not_grow_with_the_columns(spark):
+    names = [f"c{i}" for i in range(10)]
+    df = spark.createDataFrame([tuple("0123456789"), (None, "x", *"23456789")], names)
+    out = apply_types(df, dict.fromkeys(names, "BIGINT"))
+    assert [tuple(r) for r in out.collect()] == [tuple(range(10)), (None, None, *range(2, 10))]
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_lenient_parse_keeps_wall_clock_in_a_dst_gap(spark):
     texts = ["2021-03-14 02:30:00", "2021-02-30 08:15:00", "2021-02-01", "junk", None, "2021-1-1 1:2:3"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

@@ -84,11 +84,23 @@ def cast_text(c: Column, type_name: str) -> Column:
     return c.cast("string")
 
 
+def columns_by_type(types: dict[str, str]) -> dict[str, list[str]]:
+    """The columns to cast to each type; text needs no cast."""
+    return {t: [c for c, own in types.items() if own == t] for t in sorted(set(types.values()) - {"STRING"})}
+
+
+def _cast_together(names: list[str], type_name: str) -> Column:
+    return F.transform(F.array(*[F.col(f"`{n}`") for n in names]), lambda c: cast_text(c, type_name))
+
+
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast the named text columns in place, keeping column order."""
-    return df.select(
-        *[
-            cast_text(F.col(f"`{n}`"), types[n]).alias(n) if n in types else F.col(f"`{n}`")
-            for n in df.columns
-        ]
-    )
+    """Cast the named text columns in place, keeping column order.
+
+    Columns of one type are cast together as an array: an expression for each column makes code
+    too large for Java to compile.
+    """
+    groups = columns_by_type({n: types[n] for n in df.columns if n in types})
+    arrays = [_cast_together(names, t).alias(f"__as_{t}") for t, names in groups.items()]
+    casts = {n: F.get(F.col(f"__as_{t}"), i).alias(n) for t, names in groups.items() for i, n in enumerate(names)}
+    texts = {n: cast_text(F.col(f"`{n}`"), t).alias(n) for n, t in types.items() if t == "STRING"}
+    return df.select("*", *arrays).select(*[(casts | texts).get(n, F.col(f"`{n}`")) for n in df.columns])

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.nulls import NULL_MARKERS, null_markers_to_null
-from tidewater.functions.types import apply_types, cast_text, infer_types
+from tidewater.functions.types import apply_types, cast_text, columns_by_type, infer_types
 from tidewater.sinks.tables import replace_table
 from tidewater.sources.csv import index_records, read_csv_multiline, read_csv_records
 from tidewater.workspace import Scratch
@@ -65,20 +65,30 @@ def trip_records(
     return null_markers_to_null(kept, found, markers), overlong, found
 
 
+def _any_bad(columns: Sequence[str], type_name: str) -> Column:
+    """Whether one of the columns holds text that does not fit the type."""
+    values = F.array(*[F.col(f"`{c}`").cast("string") for c in columns])
+    return F.exists(values, lambda v: v.isNotNull() & cast_text(v, type_name).isNull())
+
+
 def bad_values(text: DataFrame, types: dict[str, str]) -> DataFrame:
     """Quarantine rows for text that is present but does not fit its column's type.
 
     One row per bad value: ``file_name``, ``line_no``, the raw ``line``, the reason, the
     column name and the ``value``. The checked columns are unpivoted into (column, value)
     rows, and each value is checked with the same cast that loads it, chosen by the column's
-    type: one pass, and a check expression no larger than the number of distinct types.
+    type: one pass, and a check expression no larger than the number of distinct types. Only
+    rows with a bad value are unpivoted.
     """
     checked = {c: t for c, t in types.items() if t != "STRING"}
     if not checked:
         nothing = [F.lit(None).cast("string").alias(c) for c in ("reason", "column_name", "value")]
         return text.where(F.lit(False)).select("file_name", "line_no", "line", *nothing)
+    any_bad = F.lit(False)
+    for t, names in columns_by_type(checked).items():
+        any_bad = any_bad | _any_bad(names, t)
     origin = ["__file", "__line_no", "__line"]
-    long_form = text.select(
+    long_form = text.where(any_bad).select(
         F.col("file_name").alias("__file"),
         F.col("line_no").alias("__line_no"),
         F.col("line").alias("__line"),

@@ -167,13 +167,14 @@ def _in_stored_order(stored: DataFrame) -> DataFrame:
 
 def _store_records(rows: DataFrame, names: Sequence[str], scratch: Scratch, pattern: str) -> DataFrame:
     """Parse the non-blank records that fit the header; store them in the order they come in."""
-    values = [unquote(F.get(F.col("__fields"), i)).alias(n) for i, n in enumerate(names)]
+    values = [F.get(F.col("__fields"), i).alias(n) for i, n in enumerate(names)]
     parsed = rows.where((F.col("line") != "") & (F.col("__n_fields") <= len(names))).select(
         "line",
         *RECORD_SPLIT,
         "__pos",
         F.monotonically_increasing_id().alias("__record"),
-        split_fields(F.col("line"), pattern).alias("__fields"),
+        # One expression for all fields: one for each makes code too large for Java to compile.
+        F.transform(split_fields(F.col("line"), pattern), unquote).alias("__fields"),
     )
     return scratch.store(parsed.select("*", *values).drop("__fields"), "csv-records")
 
