@@ -12,6 +12,7 @@ from tidewater.functions import (
     parse_timestamps,
     zone_label,
 )
+from tidewater.functions.types import cast_text, cast_together
 
 
 def test_every_marker_becomes_null_and_lookalikes_stay(spark):
@@ -86,6 +87,24 @@ def test_apply_types_casts_without_rounding(spark):
     assert [f.dataType.simpleString() for f in out.schema] == ["bigint", "double", "boolean"]
 
 
+def test_texts_cast_together_follow_the_rule_of_each(spark):
+    texts = ["7", "+7", "-", "1-2", "1.5", ".5", "1e5", "1d", "inf", " 1", "1,2", "", None, "9223372036854775808"]
+    texts += ["2021-01-01 00:00:00", "2021-02-30 00:00:00", "2021-01-01", "2021-01-01 00:00:00 "]
+    df = spark.createDataFrame([([a, b],) for a in texts for b in texts], "texts array<string>")
+
+    def alone(name):
+        return F.transform("texts", lambda c: cast_text(c, name))
+
+    for name in ("BIGINT", "DOUBLE", "TIMESTAMP_NTZ", "BOOLEAN"):
+        assert not df.where(~alone(name).eqNullSafe(cast_together(F.col("texts"), name))).collect()
+
+
+def test_texts_that_do_not_fit_are_kept_beside_the_cast(spark):
+    df = spark.createDataFrame([("1", "x"), ("y", "2"), (None, None)], "a string, b string")
+    out = apply_types(df, {"b": "STRING", "a": "BIGINT"}, misfits="texts")
+    assert [tuple(r) for r in out.collect()] == [(1, "x", None), (None, "2", ["2", "y"]), (None, None, None)]
+
+
 def test_code_for_casts_does_not_grow_with_the_columns(spark):
     names = [f"c{i}" for i in range(10)]
     df = spark.createDataFrame([tuple("0123456789"), (None, "x", *"23456789")], names)
