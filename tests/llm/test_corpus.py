@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tidewater.llm.ngram_join import join_similar
 from tidewater.llm.pieces import MARK, PieceCodec, encode_texts
 from tidewater.llm.repeats import LENGTH, anchors, drop_repeats
 from tidewater.llm.signature_tree import SignatureTree, similar_pairs
-from tidewater.llm.staging import stored
+from tidewater.llm.staging import stored, stored_by_key
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 
 PASSAGE = " ".join(f"word{n}" for n in range(40))
@@ -156,6 +157,26 @@ def test_whole_copies_are_not_compared(documents, monkeypatch):
     assert (found[2].n_bytes, found[2].n_removed, found[2].n_spans) == (len(PASSAGE), len(PASSAGE), 1)
 
 
+def test_stored_by_key_is_joined_without_a_shuffle(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = stored_by_key(spark.range(50).selectExpr("id", "repeat('x', int(id)) text"), "id", "texts")
+        joined = texts.join(spark.range(0, 100, 2).hint("shuffle_hash"), "id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+        assert sorted((row.id, len(row.text)) for row in joined.collect()) == [(n, n) for n in range(0, 50, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_codes_of_several_documents_are_found():
+    rows = [(1, 0, [3, 5, 5, 9]), (2, 0, [3, 4]), (3, 0, [7])]
+    group = pd.DataFrame([(a, b, np.array(codes, dtype=np.uint32).tobytes()) for a, b, codes in rows], columns=["slice", "bucket", "codes"])
+    found = {row.slice: np.frombuffer(row.codes, dtype=np.uint32).tolist() for row in repeats._shared(group).itertuples()}
+    assert found == {1: [3, 5], 2: [3]}
+
+
 def test_anchors_do_not_depend_on_stretches_of_long_data():
     sizes = np.array([0, 3, 50, 4000, 49, 700])
     data = np.random.default_rng(1).integers(97, 100, sizes.sum()).astype(np.uint8)
